@@ -1,0 +1,21 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table (in rows) that is ever broadcast on purpose. A lookup above it is
+# joined by shuffle, and Spark's adaptive execution may still broadcast it after measuring.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast of ``lookup`` only when it has at most ``max_rows`` rows.
+
+    The count runs on the lookup alone (a dictionary or an aggregate), never on the fact
+    side, and stops reading once the limit is passed.
+    """
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(lookup)
+    return lookup
