@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txn_analytics.functions import records as rec
 from txn_analytics.functions.validation import filter_accepted, filter_rejected
-from txn_analytics.operators import breakdowns, event_time, quality, summaries
+from txn_analytics.operators import breakdowns, event_time, models, quality, sketches, summaries
 from txn_analytics.sources.tables import read_envelopes, read_table
 
 TOPIC_TABLE = "topic_messages"
@@ -237,3 +237,31 @@ def hourly_record_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.partition_offset_ranges(topic(spark, data_dir))
+
+
+# --- sketches, statistics and models ------------------------------------------------------
+
+
+def heavy_hitter_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users holding at least 1% of accepted rows, from mergeable Misra-Gries summaries."""
+    rows = filter_accepted(typed(spark, data_dir)).where(F.col("user").isNotNull())
+    return sketches.heavy_hitters(rows, "user", share=0.01)
+
+
+def amount_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.amount_outlier_scores(typed(spark, data_dir))
+
+
+def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.daily_revenue_trend(typed(spark, data_dir))
+
+
+def user_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    categories = read_table(spark, data_dir, "category_dictionary")
+    return models.user_spend_clusters(typed(spark, data_dir), categories)
+
+
+def chargeback_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out transactions scored by a chargeback model trained on the rest."""
+    scored, _auc = models.chargeback_risk_model(typed(spark, data_dir))
+    return scored
