@@ -13,20 +13,26 @@ statement here; their tests compare them with exact SQL within the stated error.
 
 from __future__ import annotations
 
-# Envelope and payload text, then the six parsed fields, then the typed event time.
-TYPED_CTES = r"""
+# The envelope with its payload text; any source with a ``json`` column can stand in.
+TOPIC_SOURCE_CTE = r"""
 src AS (
     SELECT "partition", "offset", "key", "value", "timestamp" AS record_time,
            CASE WHEN "value" IS NULL THEN NULL ELSE decode("value") END AS json
     FROM topic_messages
-),
+)"""
+
+
+def typed_ctes(source_cte: str = TOPIC_SOURCE_CTE) -> str:
+    """``src`` (given), then ``obj``/``parsed`` (the six fields, time as text in
+    ``ts_text``), ``typed`` (the event time as an instant) and ``accepted``."""
+    return source_cte + r""",
 obj AS (
     SELECT *, CASE WHEN json IS NOT NULL AND json_valid(json)
                    THEN json_type(json) = 'OBJECT' ELSE false END AS is_obj
     FROM src
 ),
 parsed AS (
-    SELECT "partition", "offset", "key", "value", record_time, json,
+    SELECT *,
            CASE WHEN is_obj THEN json_extract_string(json, '$.user') END AS "user",
            CASE WHEN is_obj THEN json_extract_string(json, '$.productType') END AS productType,
            CASE WHEN is_obj THEN json_extract_string(json, '$.eventType') END AS eventType,
@@ -57,6 +63,9 @@ accepted AS (
 )
 """
 
+
+TYPED_CTES = typed_ctes()
+
 _W = f"WITH {TYPED_CTES}"
 
 SIX = '"user", productType, eventType, category, amount, "timestamp"'
@@ -309,3 +318,10 @@ SELECT "partition", CAST(count(*) AS BIGINT) AS records, min("offset") AS min_of
        CAST(count(*) FILTER (WHERE "key" IS NULL) AS BIGINT) AS keyless,
        CAST(count(DISTINCT "key") AS BIGINT) AS distinct_keys
 FROM topic_messages GROUP BY ALL"""
+
+# The audit log read back: one line per record, as a multiset.
+AUDIT_LOG_LINES_SQL = f"""{_W}
+SELECT line AS "value" FROM ({AUDIT_LINES_SQL[len(_W):]})"""
+
+TOPIC_RECORDS_SQL = """
+SELECT "key", "value", topic, "partition", "offset", "timestamp", timestampType FROM topic_messages"""
