@@ -55,8 +55,10 @@ def parse_transactions(decoded: DataFrame, json_col: str = "json") -> DataFrame:
     """
     require_columns(decoded, json_col)
     others = [c for c in decoded.columns if c != json_col]
+    # One parse per record: expanding the parsed struct through a generator keeps the
+    # optimizer from splitting it into a separate JSON parse for every extracted field.
     parsed = F.from_json(F.col(json_col), WIRE_SCHEMA)
-    return decoded.select(*others, *[parsed.getField(f).alias(f) for f in TRANSACTION_FIELDS])
+    return decoded.select(*others, F.inline(F.array(parsed)))
 
 
 def event_time(text: Column) -> Column:
@@ -75,9 +77,24 @@ def cast_event_time(parsed: DataFrame, col: str = "timestamp") -> DataFrame:
     return parsed.withColumn(col, event_time(F.col(col)))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input with fewer splits than the cluster has cores over all cores.
+
+    Parsing JSON is CPU-bound; a topic archived as a few large unsplittable files would
+    otherwise be parsed by a few tasks. Large inputs have more splits than cores and pass
+    through unchanged, as do streams.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def typed_rows(envelope: DataFrame, keep: Sequence[str] = RECORD_ID) -> DataFrame:
     """Decode, parse and cast topic records: the typed rows every report starts from."""
-    return cast_event_time(parse_transactions(decode_payload(envelope, keep)))
+    return cast_event_time(parse_transactions(decode_payload(spread_small_input(envelope), keep)))
 
 
 def all_fields_null() -> Column:

@@ -95,15 +95,21 @@ def event_delay_quantiles(typed: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 
 def user_sessions(
-    typed: DataFrame, gap_minutes: int = 30, chunk_minutes: int = 60
+    typed: DataFrame, gap_minutes: int = 30, chunk_minutes: int = 5
 ) -> DataFrame:
     """Sessions of each user's accepted rows, split where consecutive event times are
-    ``gap_minutes`` or more apart.
-
-    A session ends ``gap_minutes`` after its last row. A user's timeline is cut into chunks
-    of ``chunk_minutes`` that are sessionised in parallel, so even a user holding a third of
-    all rows never needs one task for their whole history. Only a per-chunk summary (one
-    row per user and chunk) is ordered per user, to carry session state across chunks.
+    ``gap_minutes`` or more apart. A session ends ``gap_minutes`` after its last row.
+
+    Two levels, so that no task needs a user's whole history:
+
+    1. Rows are cut into chunks of ``chunk_minutes`` per user and sessionised within each
+       chunk, in parallel, and each local session is reduced to one *segment* row
+       (first and last time, rows, amount). A user holding a third of all rows is spread
+       over as many tasks as they have chunks.
+    2. Segments are merged per user in time order: a segment continues the previous one
+       when it starts less than ``gap_minutes`` after the previous one ends. A user has at
+       most one segment per chunk plus one per gap of time, so this step is bounded by the
+       time span, not by the number of rows.
     """
     require_columns(typed, "user", "amount", "timestamp")
     gap = gap_minutes * 60 * 1_000_000
@@ -111,42 +117,34 @@ def user_sessions(
     rows = (
         filter_accepted(typed)
         .where(F.col("user").isNotNull() & F.col("timestamp").isNotNull())
-        .select(
-            "user",
-            F.col("amount").cast("long").alias("amount"),
-            F.unix_micros("timestamp").alias("t"),
-        )
+        .select("user", F.col("amount").cast("long").alias("amount"), F.unix_micros("timestamp").alias("t"))
         .withColumn("chunk", F.floor(F.col("t") / chunk).cast("long"))
     )
     in_chunk = Window.partitionBy("user", "chunk").orderBy("t")
-    by_user = Window.partitionBy("user").orderBy("chunk")
-
-    # Last event time of the user's previous non-empty chunk.
-    chunks = rows.groupBy("user", "chunk").agg(F.max("t").alias("last_t"))
-    chunks = chunks.withColumn("prev_t", F.lag("last_t").over(by_user)).drop("last_t")
-
-    prev = F.coalesce(F.lag("t").over(in_chunk), F.col("prev_t"))
-    flagged = (
-        rows.join(chunks, ["user", "chunk"])
-        .withColumn("starts", (prev.isNull() | (F.col("t") - prev >= gap)).cast("int"))
-        .withColumn("seq_in_chunk", F.sum("starts").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    # Sessions started before each chunk, from the per-chunk start counts.
-    starts = flagged.groupBy("user", "chunk").agg(F.sum("starts").alias("n"))
-    starts = starts.withColumn(
-        "before",
-        F.coalesce(F.sum("n").over(by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("n")
-    numbered = flagged.join(starts, ["user", "chunk"]).withColumn(
-        "session", F.col("before") + F.col("seq_in_chunk")
-    )
-    return (
-        numbered.groupBy("user", "session")
+    prev = F.lag("t").over(in_chunk)
+    segments = (
+        rows.withColumn("starts", (prev.isNull() | (F.col("t") - prev >= gap)).cast("int"))
+        .withColumn("seg", F.sum("starts").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("user", "chunk", "seg")
         .agg(
             F.min("t").alias("t0"),
             F.max("t").alias("t1"),
-            F.count(F.lit(1)).alias("transactions"),
-            F.sum("amount").alias("totalAmount"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum("amount").alias("total"),
+        )
+    )
+    by_user = Window.partitionBy("user").orderBy("t0")
+    prev_end = F.lag("t1").over(by_user)
+    sessions = segments.withColumn(
+        "starts", (prev_end.isNull() | (F.col("t0") - prev_end >= gap)).cast("int")
+    ).withColumn("session", F.sum("starts").over(by_user.rowsBetween(Window.unboundedPreceding, 0)))
+    return (
+        sessions.groupBy("user", "session")
+        .agg(
+            F.min("t0").alias("t0"),
+            F.max("t1").alias("t1"),
+            F.sum("n").alias("transactions"),
+            F.sum("total").alias("totalAmount"),
         )
         .select(
             "user",
@@ -156,4 +154,3 @@ def user_sessions(
             "totalAmount",
         )
     )
-

@@ -23,9 +23,14 @@ from txn_analytics.schema import TRANSACTION_FIELDS, TRANSACTION_SCHEMA, require
 QUARANTINE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
-def _writer(df: DataFrame, batch_col: str | None) -> DataFrameWriter:
+def _writer(df: DataFrame, batch_col: str | None, cluster: bool = False) -> DataFrameWriter:
     if batch_col is None:
         return df.write.mode("append")
+    if cluster:
+        # Rows of many batches: range-partition on the batch id, then the other columns,
+        # so each task covers a contiguous run of batches (few files per batch directory)
+        # and a batch with very many rows is still split over several tasks.
+        df = df.repartitionByRange(batch_col, *[c for c in df.columns if c != batch_col])
     return (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -44,9 +49,14 @@ def audit_lines(typed: DataFrame, batch_col: str | None = None) -> DataFrame:
     return typed.select(*_keep(batch_col), line.alias("value"))
 
 
-def write_audit(typed: DataFrame, path: str, batch_col: str | None = None) -> None:
-    """Append one plain-text line per typed row to the audit directory."""
-    _writer(audit_lines(typed, batch_col), batch_col).text(path)
+def write_audit(
+    typed: DataFrame, path: str, batch_col: str | None = None, cluster: bool = False
+) -> None:
+    """Append one plain-text line per typed row to the audit directory.
+
+    ``cluster`` groups the rows of many batches by batch before writing (see module doc).
+    """
+    _writer(audit_lines(typed, batch_col), batch_col, cluster).text(path)
 
 
 def quarantine_rows(typed: DataFrame, batch_col: str | None = None) -> DataFrame:
@@ -55,11 +65,13 @@ def quarantine_rows(typed: DataFrame, batch_col: str | None = None) -> DataFrame
     return filter_rejected(typed).select(*_keep(batch_col), *TRANSACTION_FIELDS)
 
 
-def write_quarantine(typed: DataFrame, path: str, batch_col: str | None = None) -> None:
+def write_quarantine(
+    typed: DataFrame, path: str, batch_col: str | None = None, cluster: bool = False
+) -> None:
     """Write rejected rows as JSON lines: members in field order, NULL members left out,
     times in UTC to the millisecond."""
     (
-        _writer(quarantine_rows(typed, batch_col), batch_col)
+        _writer(quarantine_rows(typed, batch_col), batch_col, cluster)
         .option("timestampFormat", QUARANTINE_TIME_FORMAT)
         .option("timeZone", "UTC")
         .option("ignoreNullFields", "true")
@@ -67,9 +79,11 @@ def write_quarantine(typed: DataFrame, path: str, batch_col: str | None = None)
     )
 
 
-def write_parquet(df: DataFrame, path: str, batch_col: str | None = None) -> None:
+def write_parquet(
+    df: DataFrame, path: str, batch_col: str | None = None, cluster: bool = False
+) -> None:
     """Store a report in full (no display cap), per batch when ``batch_col`` is given."""
-    _writer(df, batch_col).parquet(path)
+    _writer(df, batch_col, cluster).parquet(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
