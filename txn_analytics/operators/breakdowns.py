@@ -222,3 +222,29 @@ def amount_percentiles_by_category(typed: DataFrame, accuracy: int = 10_000) ->
             F.col("q")[2].alias("p99"),
         )
     )
+
+
+def net_revenue_by_user(typed: DataFrame) -> DataFrame:
+    """Per user over accepted rows: gross revenue (every event type adds), the amounts of
+    purchases, refunds and chargebacks, and net = purchases - refunds - chargebacks.
+
+    Inquiries and unknown event types count in gross only. One conditional aggregate.
+    """
+    require_columns(typed, "user", "eventType", "amount")
+    et = F.col("eventType")
+
+    def part(name: str):
+        return F.coalesce(F.sum(F.when(et == name, _amount())), F.lit(0).cast("long"))
+
+    return (
+        filter_accepted(typed)
+        .where(F.col("user").isNotNull())
+        .groupBy("user")
+        .agg(
+            F.sum(_amount()).alias("gross"),
+            part("purchase").alias("purchases"),
+            part("refund").alias("refunds"),
+            part("chargeback").alias("chargebacks"),
+        )
+        .withColumn("net", F.col("purchases") - F.col("refunds") - F.col("chargebacks"))
+    )

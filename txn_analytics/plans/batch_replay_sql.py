@@ -94,3 +94,13 @@ LEFT JOIN frontier f ON f."partition" = t."partition"
 WHERE f.frontier IS NULL OR t."offset" >= f.frontier
    OR EXISTS (SELECT 1 FROM pending p WHERE p."partition" = t."partition"
               AND t."offset" >= p.start_offset AND t."offset" < p.end_offset)"""
+
+BATCH_OFFSET_GAPS_SQL = """
+WITH ranges AS (SELECT DISTINCT batch_id, "partition", start_offset, end_offset FROM stream_batches)
+SELECT r.batch_id, r."partition", r.start_offset, r.end_offset,
+       CAST(count(t."offset") AS BIGINT) AS records,
+       CAST(r.end_offset - r.start_offset - count(t."offset") AS BIGINT) AS missing_offsets
+FROM ranges r
+LEFT JOIN topic_messages t
+  ON t."partition" = r."partition" AND t."offset" >= r.start_offset AND t."offset" < r.end_offset
+GROUP BY r.batch_id, r."partition", r.start_offset, r.end_offset"""

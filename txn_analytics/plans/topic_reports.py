@@ -265,3 +265,8 @@ def chargeback_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out transactions scored by a chargeback model trained on the rest."""
     scored, _auc = models.chargeback_risk_model(typed(spark, data_dir))
     return scored
+
+
+def net_revenue_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross and net (purchases minus refunds and chargebacks) accepted revenue per user."""
+    return breakdowns.net_revenue_by_user(typed(spark, data_dir))

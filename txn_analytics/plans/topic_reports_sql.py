@@ -325,3 +325,13 @@ SELECT line AS "value" FROM ({AUDIT_LINES_SQL[len(_W):]})"""
 
 TOPIC_RECORDS_SQL = """
 SELECT "key", "value", topic, "partition", "offset", "timestamp", timestampType FROM topic_messages"""
+
+NET_REVENUE_BY_USER_SQL = f"""{_W}
+SELECT "user", CAST(sum(amount) AS BIGINT) AS gross,
+       CAST(coalesce(sum(amount) FILTER (WHERE eventType = 'purchase'), 0) AS BIGINT) AS purchases,
+       CAST(coalesce(sum(amount) FILTER (WHERE eventType = 'refund'), 0) AS BIGINT) AS refunds,
+       CAST(coalesce(sum(amount) FILTER (WHERE eventType = 'chargeback'), 0) AS BIGINT) AS chargebacks,
+       CAST(coalesce(sum(amount) FILTER (WHERE eventType = 'purchase'), 0)
+            - coalesce(sum(amount) FILTER (WHERE eventType = 'refund'), 0)
+            - coalesce(sum(amount) FILTER (WHERE eventType = 'chargeback'), 0) AS BIGINT) AS net
+FROM accepted WHERE "user" IS NOT NULL GROUP BY ALL"""
