@@ -44,7 +44,11 @@ def outbound_checks(rows: DataFrame, categories: DataFrame, users: DataFrame) ->
         ).alias("check_name", "rows")
     )
     per_user = rows.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
-    unknown = per_user.join(users.select("user").distinct(), ["user"], "left_anti").agg(
+    known = users.select(F.col("user").alias("_known"))
+    # The condition on the count keeps the anti-join above the aggregation (one row per user).
+    unknown = per_user.join(
+        known, (per_user["user"] == known["_known"]) & (per_user["n"] > 0), "left_anti"
+    ).agg(
         F.lit("unknown_user").alias("check_name"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
     )

@@ -89,7 +89,12 @@ def unknown_users(typed: DataFrame, users: DataFrame) -> DataFrame:
             F.max("timestamp").alias("last_seen"),
         )
     )
-    return per_user.join(users.select("user"), ["user"], "left_anti")
+    # The condition on the row count (always true) keeps the optimizer from pushing the
+    # anti-join below the aggregation, which would join every row instead of every user.
+    known = users.select(F.col("user").alias("_known"))
+    return per_user.join(
+        known, (per_user["user"] == known["_known"]) & (per_user["records"] > 0), "left_anti"
+    )
 
 
 def key_payload_mismatch(typed: DataFrame) -> DataFrame:
@@ -161,16 +166,24 @@ def dedupe_redeliveries(envelope: DataFrame) -> DataFrame:
 def transactions_before_registration(typed: DataFrame, users: DataFrame) -> DataFrame:
     """Accepted rows dated before their user was added to the user dictionary.
 
-    An equi-join on the user text; the dictionary grows with the user base, so it is joined
-    by shuffle and adaptive skew-join handling splits a dominant user's partition.
+    Rows are first reduced to each user's earliest event time (partial aggregation, so a
+    dominant user costs one row); that per-user table meets the dictionary, leaving the
+    users with at least one early row. Only those candidates, broadcast after a size check,
+    are joined back to the rows. No row is shuffled by user.
     """
     require_columns(typed, "partition", "offset", "user", "amount", "timestamp")
     registered = users.where(F.col("added_at").isNotNull()).select("user", "added_at")
     rows = filter_accepted(typed).where(
         F.col("user").isNotNull() & F.col("timestamp").isNotNull()
     )
+    first = rows.groupBy("user").agg(F.min("timestamp").alias("first_ts"))
+    candidates = (
+        first.join(registered, ["user"])
+        .where(F.col("first_ts") < F.col("added_at"))
+        .select("user", "added_at")
+    )
     return (
-        rows.join(registered, ["user"])
+        rows.join(broadcast_if_small(candidates), ["user"])
         .where(F.col("timestamp") < F.col("added_at"))
         .select("partition", "offset", "user", "amount", F.col("timestamp").alias("event_time"), "added_at")
     )
