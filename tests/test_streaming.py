@@ -177,3 +177,44 @@ def test_watermark_drops_late_rows_and_emits_closed_windows(spark, scratch):
     assert rows == {T0: 10}
     dropped = sum(s.get("numRowsDroppedByWatermark", 0) for p in q.recentProgress for s in p["stateOperators"])
     assert dropped == 1
+
+
+def test_running_user_totals_survive_a_failed_batch(spark, scratch, monkeypatch):
+    src = f"{scratch}/topic"
+    _write(src, "a.parquet", envelope_rows(FILE_A, start_offset=0))
+    _write(src, "b.parquet", envelope_rows(FILE_B, start_offset=3))
+    _write(src, "c.parquet", envelope_rows(FILE_C, start_offset=5))
+    s = consumer.ConsumerSettings(
+        output_root=f"{scratch}/out", source_path=src, max_files_per_trigger=1, running_user_totals=True
+    )
+    real = consumer.files.write_parquet
+    failed = []
+
+    def failing(df, path, batch_col=None, cluster=False):
+        # fail once after batch 2 merged its per-user state, before its output is written
+        if path == s.running_totals_path and not failed and df.where(F.col("batch_id") == 2).count():
+            failed.append(path)
+            raise RuntimeError("injected failure after the state merge")
+        real(df, path, batch_col, cluster)
+
+    monkeypatch.setattr(consumer.files, "write_parquet", failing)
+    with pytest.raises(StreamingQueryException):
+        consumer.drain(spark, s)
+    monkeypatch.setattr(consumer.files, "write_parquet", real)
+    consumer.drain(spark, s)
+    got = {(r["batch_id"], r["user"]): (r["batchAmount"], r["cumulativeAmount"])
+           for r in spark.read.parquet(s.running_totals_path).collect()}
+    assert got == {
+        (0, "u1"): (10, 10), (0, "u2"): (20, 20),
+        (1, "u1"): (5, 15),
+        (2, "u1"): (2, 17), (2, "u3"): (7, 7),
+    }
+
+
+def test_producer_settings_types(tmp_path):
+    from txn_analytics.plans.producer_jobs import ProducerSettings
+
+    conf = tmp_path / "app.ini"
+    conf.write_text("[producer]\ninterval_seconds = 2.5\nrows_per_batch = 4\n")
+    s = ProducerSettings.load(str(conf), environ={"TXN_PRODUCER_PARTITIONS": "3"})
+    assert s.interval_seconds == 2.5 and s.rows_per_batch == 4 and s.partitions == 3
