@@ -12,10 +12,11 @@ Memory per task is ``O(k)`` whatever the number of distinct items, and only summ
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,10 @@ MERGE_FANOUT = 64
 
 _SUMMARY_SCHEMA = "item string, n long, total long"
 
+# The task-side functions below travel with the job by value, so executors need not have
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _prune(counts: pd.Series, k: int) -> pd.Series:
     if len(counts) <= k:
