@@ -33,9 +33,14 @@ def test_one_parse_and_no_python(spark, sf001, job):
 
 def test_group_summary_shape(spark, sf001):
     plan = _plan(topic_reports.group_summary(spark, sf001))
-    assert plan.count("hashpartitioning(") == 1
+    # one shuffle on the group keys (a small input is also spread by record id first)
+    assert plan.count("hashpartitioning(user") == 1
+    assert plan.count("hashpartitioning(") - plan.count("hashpartitioning(partition") == 1
     assert "partial_sum" in plan and "partial_max" in plan
-    assert "ReadSchema: struct<value:binary>" in plan
+    # only the payload (and the record id used to spread a small input) is read
+    assert "ReadSchema: struct<value:binary" in plan
+    for unused in ("key:", "topic:", "timestampType:"):
+        assert unused not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
 def test_filters_reach_the_dictionary_scan(spark, sf001):
