@@ -218,3 +218,20 @@ def test_producer_settings_types(tmp_path):
     conf.write_text("[producer]\ninterval_seconds = 2.5\nrows_per_batch = 4\n")
     s = ProducerSettings.load(str(conf), environ={"TXN_PRODUCER_PARTITIONS": "3"})
     assert s.interval_seconds == 2.5 and s.rows_per_batch == 4 and s.partitions == 3
+
+
+def test_group_totals_upserted_once_per_batch(spark, scratch):
+    from txn_analytics.sinks.totals import GroupTotalsTable
+
+    src = f"{scratch}/topic"
+    _write(src, "a.parquet", envelope_rows(FILE_A, start_offset=0))
+    _write(src, "b.parquet", envelope_rows(FILE_B, start_offset=3))
+    _write(src, "c.parquet", envelope_rows(FILE_C, start_offset=5))
+    s = consumer.ConsumerSettings(
+        output_root=f"{scratch}/out", source_path=src, max_files_per_trigger=1, group_totals=True
+    )
+    consumer.drain(spark, s)
+    table = GroupTotalsTable(spark, s.group_totals_path)
+    assert table.current_version() == 2
+    got = {r["user"]: (r["totalAmount"], r["lastBatchId"]) for r in table.read().collect()}
+    assert got == {"u1": (17, 2), "u2": (20, 0), "u3": (7, 2)}

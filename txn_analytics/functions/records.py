@@ -90,9 +90,10 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     # Hashing the record id spreads evenly and places every row the same way when a task
-    # is retried, without the sort a round-robin spread needs for that.
+    # is retried, without the sort a round-robin spread needs for that. No count is given,
+    # so adaptive execution sizes the partitions to the data.
     ids = [c for c in RECORD_ID if c in df.columns]
-    return df.repartition(cores, *ids) if len(ids) == len(RECORD_ID) else df.repartition(cores)
+    return df.repartition(*ids) if len(ids) == len(RECORD_ID) else df.repartition(cores)
 
 
 def typed_rows(envelope: DataFrame, keep: Sequence[str] = RECORD_ID) -> DataFrame:
