@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txn_analytics.functions.records import all_fields_null, event_time, typed_rows
-from txn_analytics.functions.timefmt import utc_hour
+from txn_analytics.functions.timefmt import utc_date, utc_hour
 from txn_analytics.functions.validation import filter_accepted, filter_rejected, rejection_reason
 from txn_analytics.operators.joins import broadcast_if_small
 from txn_analytics.schema import TRANSACTION_FIELDS, require_columns
@@ -219,3 +219,26 @@ def partition_offset_ranges(envelope: DataFrame) -> DataFrame:
         F.count_if(F.col("key").isNull()).alias("keyless"),
         F.count_distinct("key").alias("distinct_keys"),
     )
+
+
+def partition_key_skew(envelope: DataFrame) -> DataFrame:
+    """Per topic partition and UTC day of record time: records, keyless records, distinct
+    keys and the records and share of the most frequent key, to size consumers for hot keys.
+
+    Counts per key are partial aggregates, so the hot key itself is combined map-side.
+    """
+    require_columns(envelope, "partition", "key", "timestamp")
+    per_key = envelope.groupBy(
+        "partition", utc_date(F.col("timestamp")).alias("day"), "key"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    keyed = F.col("key").isNotNull()
+    return (
+        per_key.groupBy("partition", "day")
+        .agg(
+            F.sum("n").alias("records"),
+            F.coalesce(F.sum(F.when(~keyed, F.col("n"))), F.lit(0)).cast("long").alias("keyless"),
+            F.count_if(keyed).alias("distinct_keys"),
+            F.max(F.when(keyed, F.col("n"))).alias("top_key_records"),
+        )
+        .withColumn("top_key_share", F.col("top_key_records") / F.col("records"))
+    )

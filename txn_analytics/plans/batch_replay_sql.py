@@ -104,3 +104,17 @@ FROM ranges r
 LEFT JOIN topic_messages t
   ON t."partition" = r."partition" AND t."offset" >= r.start_offset AND t."offset" < r.end_offset
 GROUP BY r.batch_id, r."partition", r.start_offset, r.end_offset"""
+
+LATE_ROWS_BY_BATCH_SQL = f"""{_W},
+starts AS (SELECT batch_id, min(record_time) AS first_record, count(*) AS records FROM tagged GROUP BY batch_id),
+late AS (
+    SELECT t.batch_id, count(*) AS late_rows, CAST(sum(t.amount) AS BIGINT) AS late_revenue,
+           min(t."timestamp") AS oldest_event_time
+    FROM tagged t JOIN starts s ON s.batch_id = t.batch_id
+    WHERE t.amount > 0 AND t."timestamp" IS NOT NULL
+      AND epoch_us(t."timestamp") < epoch_us(s.first_record) - 3600000000
+    GROUP BY t.batch_id
+)
+SELECT l.batch_id, CAST(coalesce(s.records, 0) AS BIGINT) AS records,
+       CAST(coalesce(x.late_rows, 0) AS BIGINT) AS late_rows, x.late_revenue, x.oldest_event_time
+FROM listed l LEFT JOIN starts s ON s.batch_id = l.batch_id LEFT JOIN late x ON x.batch_id = l.batch_id"""

@@ -270,3 +270,8 @@ def chargeback_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_revenue_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross and net (purchases minus refunds and chargebacks) accepted revenue per user."""
     return breakdowns.net_revenue_by_user(typed(spark, data_dir))
+
+
+def partition_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition and day: volume, keyless records, keys and the hottest key's share."""
+    return quality.partition_key_skew(topic(spark, data_dir))

@@ -335,3 +335,15 @@ SELECT "user", CAST(sum(amount) AS BIGINT) AS gross,
             - coalesce(sum(amount) FILTER (WHERE eventType = 'refund'), 0)
             - coalesce(sum(amount) FILTER (WHERE eventType = 'chargeback'), 0) AS BIGINT) AS net
 FROM accepted WHERE "user" IS NOT NULL GROUP BY ALL"""
+
+PARTITION_KEY_SKEW_SQL = """
+WITH per_key AS (
+    SELECT "partition", CAST(timezone('UTC', "timestamp") AS DATE) AS day, "key", count(*) AS n
+    FROM topic_messages GROUP BY ALL
+)
+SELECT "partition", day, CAST(sum(n) AS BIGINT) AS records,
+       CAST(coalesce(sum(n) FILTER (WHERE "key" IS NULL), 0) AS BIGINT) AS keyless,
+       CAST(count(*) FILTER (WHERE "key" IS NOT NULL) AS BIGINT) AS distinct_keys,
+       CAST(max(n) FILTER (WHERE "key" IS NOT NULL) AS BIGINT) AS top_key_records,
+       max(n) FILTER (WHERE "key" IS NOT NULL) / sum(n) AS top_key_share
+FROM per_key GROUP BY ALL"""
