@@ -106,3 +106,29 @@ def test_kafka_options():
     assert src.kafka_options(streaming=False)["endingOffsets"] == "latest"
     with pytest.raises(ValueError):
         TopicSource()
+
+
+def test_generator_stream_matches_the_table(spark, sf001):
+    from txn_analytics.plans import producer_jobs
+
+    out = producer_jobs.generate_stream(spark, sf001, batches=2)
+    d = producer_jobs.dictionaries(spark, sf001)
+    r = d.user_count
+    assert out.count() == 2 * r
+    assert out.where(F.col("batch_id") != F.floor(F.col("id") / r)).count() == 0
+    table = generator.generate_transactions(spark, 2 * r, d, seed=producer_jobs.SEED, t0=producer_jobs.START)
+    assert out.drop("batch_id").exceptAll(table).count() == 0
+
+
+def test_producer_laws(spark, sf001):
+    from txn_analytics.plans import producer_jobs
+
+    out = producer_jobs.transaction_producer(spark, sf001)
+    n = 10 * producer_jobs.dictionaries(spark, sf001).user_count
+    assert out.count() == n
+    typed = rec.typed_rows(out.withColumnRenamed("timestamp", "record_time"), keep=("key", "partition", "offset"))
+    assert typed.where(F.col("key").cast("string") != F.col("user")).count() == 0
+    assert out.groupBy("key").agg(F.count_distinct("partition").alias("p")).where("p > 1").count() == 0
+    cats = read_table(spark, sf001, "category_dictionary")
+    assert typed.join(cats, (typed.category == cats.category) & (typed.productType == cats.product_type), "left_anti").count() == 0
+    assert out.select("topic").distinct().collect()[0][0] == "transactions"
