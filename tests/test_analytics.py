@@ -160,3 +160,16 @@ def test_totals_upsert_is_idempotent(spark, typed, scratch):
     assert len(got) == len(want)
     last = {tuple(r[:4]): r["b"] for r in tagged.where("amount > 0").groupBy("user", "productType", "eventType", "category").agg(F.max("batch_id").alias("b")).collect()}
     assert all(last[g[:4]] == g[6] for g in got)
+
+
+def test_heavy_hitters_on_the_stored_topic(spark, sf001):
+    from txn_analytics.plans import topic_reports
+
+    rows = topic_reports.typed(spark, sf001).where("amount > 0 AND user IS NOT NULL")
+    n = rows.count()
+    exact = {r["user"]: r["count"] for r in rows.groupBy("user").count().collect()}
+    got = {r["user"]: r["records"] for r in topic_reports.heavy_hitter_users(spark, sf001).collect()}
+    eps = n / 2000
+    assert {u for u, c in exact.items() if c >= 0.01 * n} <= set(got)
+    assert all(exact[u] >= 0.005 * n and exact[u] - eps <= c <= exact[u] for u, c in got.items())
+    assert all(abs(c - exact[u]) <= 0.001 * n for u, c in got.items())

@@ -1,13 +1,15 @@
 """Heavy hitters with mergeable Misra-Gries summaries.
 
 Each task reads its rows in Arrow batches and keeps at most ``k`` counters (a Misra-Gries
-summary). Summaries are merged in a tree: counters are added and the ``(k+1)``-th largest
-value is subtracted from all, dropping those that fall to zero or below. The merged
-summary undercounts any item by at most ``N / (k + 1)`` (Agarwal et al., *Mergeable
-Summaries*, 2012), so with ``k = 1999`` every estimate is within ``0.0005 N``.
+summary). The task summaries are merged in one step: counters are added per item by a
+distributed aggregation, then the ``(k+1)``-th largest sum is subtracted from all and
+items falling to zero or below are dropped. Every prune, in a task or in the merge,
+removes at least ``k + 1`` times its amount from the total count, so any item is
+undercounted by at most ``N / (k + 1)`` (Agarwal et al., *Mergeable Summaries*, 2012);
+with ``k = 1999`` every estimate is within ``0.0005 N``.
 
 Memory per task is ``O(k)`` whatever the number of distinct items, and only summaries
-(``k`` rows per task) are shuffled, never the rows themselves.
+(at most ``k`` rows per task) are shuffled, never the rows themselves.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_COUNTERS = 1999
-MERGE_FANOUT = 64
 
 _SUMMARY_SCHEMA = "item string, n long, total long"
 
@@ -51,49 +52,24 @@ def _summarise(k: int):
     return fn
 
 
-def _merge(k: int):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = int(pdf["total"].sum())
-        items = pdf[pdf["item"].notna()]
-        counts = _prune(items.groupby("item")["n"].sum(), k)
-        return pd.DataFrame(
-            {
-                "item": list(counts.index) + [None],
-                "n": list(counts.values) + [0],
-                "total": [0] * len(counts) + [total],
-            }
-        )
-
-    return fn
-
-
-def misra_gries(items: DataFrame, col: str, k: int = DEFAULT_COUNTERS) -> DataFrame:
-    """A merged Misra-Gries summary of ``col``: ``item, n`` (lower bounds of the counts)
-    plus one row with a NULL item whose ``total`` is the number of rows summarised."""
+def misra_gries(items: DataFrame, col: str, k: int = DEFAULT_COUNTERS) -> tuple[DataFrame, int]:
+    """A merged Misra-Gries summary of ``col``: (``item, n`` with ``n`` a lower bound of each
+    item's count, the number of rows summarised)."""
     summaries = items.select(F.col(col).cast("string").alias("item")).mapInPandas(
         _summarise(k), _SUMMARY_SCHEMA
     )
-    groups = summaries.rdd.getNumPartitions()
-    level = summaries.withColumn("_g", F.spark_partition_id())
-    while groups > 1:
-        groups = (groups + MERGE_FANOUT - 1) // MERGE_FANOUT
-        level = (
-            level.withColumn("_g", F.floor(F.col("_g") / MERGE_FANOUT).cast("int"))
-            .groupBy("_g")
-            .applyInPandas(_merge_with_group(k), "_g int, item string, n long, total long")
-        )
-    return level.drop("_g")
-
-
-def _merge_with_group(k: int):
-    inner = _merge(k)
-
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = inner(pdf.drop(columns=["_g"]))
-        out.insert(0, "_g", int(pdf["_g"].iloc[0]))
-        return out
-
-    return fn
+    summed = (
+        summaries.groupBy("item")
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    n_rows = summed.where(F.col("item").isNull()).agg(F.sum("total")).first()[0] or 0
+    counters = summed.where(F.col("item").isNotNull()).select("item", "n")
+    # The (k+1)-th largest summed counter (a top-(k+1), not a sort), subtracted from all.
+    top = counters.orderBy(F.col("n").desc()).limit(k + 1).collect()
+    cut = top[k]["n"] if len(top) > k else 0
+    merged = counters.withColumn("n", F.col("n") - F.lit(cut)).where(F.col("n") > 0)
+    return merged, n_rows
 
 
 def heavy_hitters(
@@ -105,9 +81,8 @@ def heavy_hitters(
     returned only when its estimate reaches ``share * N - N / (k + 1)``, so none below
     ``share * N - N / (k + 1)`` appears. Estimates undercount by at most ``N / (k + 1)``.
     """
-    summary = misra_gries(items, col, k).persist(StorageLevel.MEMORY_AND_DISK)
-    n_rows = summary.agg(F.sum("total")).first()[0] or 0
+    merged, n_rows = misra_gries(items, col, k)
     threshold = n_rows * share - n_rows / (k + 1)
-    return summary.where(F.col("item").isNotNull() & (F.col("n") >= F.lit(threshold))).select(
+    return merged.where(F.col("n") >= F.lit(threshold)).select(
         F.col("item").alias(col), F.col("n").alias("records")
     )
