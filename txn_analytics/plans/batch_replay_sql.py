@@ -118,3 +118,14 @@ late AS (
 SELECT l.batch_id, CAST(coalesce(s.records, 0) AS BIGINT) AS records,
        CAST(coalesce(x.late_rows, 0) AS BIGINT) AS late_rows, x.late_revenue, x.oldest_event_time
 FROM listed l LEFT JOIN starts s ON s.batch_id = l.batch_id LEFT JOIN late x ON x.batch_id = l.batch_id"""
+
+# Per listed batch, the replayed summary without its processing time.
+RECORDED_BATCH_FIGURES_SQL = f"""{_W}
+SELECT l.batch_id, s.totalRevenue,
+       CAST(coalesce(s.ok, 0) AS BIGINT) AS correctTransactionCount,
+       CAST(coalesce(s.bad, 0) AS BIGINT) AS incorrectTransactionCount
+FROM listed l
+LEFT JOIN (SELECT batch_id, CAST(sum(amount) FILTER (WHERE amount > 0) AS BIGINT) AS totalRevenue,
+                  count(*) FILTER (WHERE amount > 0) AS ok,
+                  count(*) FILTER (WHERE NOT coalesce(amount > 0, false)) AS bad
+           FROM tagged GROUP BY batch_id) s ON s.batch_id = l.batch_id"""

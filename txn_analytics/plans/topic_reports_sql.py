@@ -347,3 +347,37 @@ SELECT "partition", day, CAST(sum(n) AS BIGINT) AS records,
        CAST(max(n) FILTER (WHERE "key" IS NOT NULL) AS BIGINT) AS top_key_records,
        max(n) FILTER (WHERE "key" IS NOT NULL) / sum(n) AS top_key_share
 FROM per_key GROUP BY ALL"""
+
+AMOUNT_OUTLIER_SCORES_SQL = f"""{_W},
+stats AS (
+    SELECT category, avg(amount) AS mean, stddev_pop(amount) AS sd
+    FROM accepted WHERE category IS NOT NULL GROUP BY category
+)
+SELECT a."partition", a."offset", a.category, a.amount, (a.amount - s.mean) / s.sd AS z
+FROM accepted a JOIN stats s ON s.category = a.category
+WHERE s.sd > 0 AND abs((a.amount - s.mean) / s.sd) > 3"""
+
+# Least-squares line through 30 daily totals per product type, days without rows as 0.
+DAILY_REVENUE_TREND_SQL = f"""{_W},
+days AS (SELECT unnest(range(30)) AS x),
+types AS (SELECT unnest(['physical', 'digital', 'service', 'subscription']) AS productType),
+daily AS (
+    SELECT productType, date_diff('day', DATE '2026-03-01', CAST(timezone('UTC', "timestamp") AS DATE)) AS x,
+           sum(amount) AS y
+    FROM accepted WHERE "timestamp" IS NOT NULL GROUP BY ALL
+),
+grid AS (
+    SELECT t.productType, d.x, CAST(coalesce(daily.y, 0) AS DOUBLE) AS y
+    FROM types t CROSS JOIN days d
+    LEFT JOIN daily ON daily.productType = t.productType AND daily.x = d.x
+)
+SELECT productType, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+       CAST(count(*) AS INTEGER) AS days
+FROM grid GROUP BY productType"""
+
+# The one-row batch summary without its processing time.
+BATCH_SUMMARY_FIGURES_SQL = f"""{_W}
+SELECT CAST(sum(amount) FILTER (WHERE amount > 0) AS BIGINT) AS totalRevenue,
+       CAST(count(*) FILTER (WHERE amount > 0) AS BIGINT) AS correctTransactionCount,
+       CAST(count(*) FILTER (WHERE NOT coalesce(amount > 0, false)) AS BIGINT) AS incorrectTransactionCount
+FROM typed"""
