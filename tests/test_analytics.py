@@ -173,3 +173,36 @@ def test_heavy_hitters_on_the_stored_topic(spark, sf001):
     assert {u for u, c in exact.items() if c >= 0.01 * n} <= set(got)
     assert all(exact[u] >= 0.005 * n and exact[u] - eps <= c <= exact[u] for u, c in got.items())
     assert all(abs(c - exact[u]) <= 0.001 * n for u, c in got.items())
+
+
+def _rank_ok(values, value, q, slack):
+    vals = np.sort(np.asarray(values))
+    ranks = np.nonzero(vals == value)[0] + 1
+    return ranks.size > 0 and min(abs(ranks - q * len(vals))) <= slack * len(vals) + 1
+
+
+def test_approximate_reports_on_the_stored_topic(spark, sf001):
+    from txn_analytics.functions.timefmt import seconds_between
+    from txn_analytics.plans import topic_reports
+
+    acc = topic_reports.typed(spark, sf001).where("amount > 0").toPandas()
+    got = {r["category"]: r for r in topic_reports.amount_percentiles_by_category(spark, sf001).collect()}
+    for cat, g in acc.groupby(acc["category"].fillna("\\0")):
+        r = got[None if cat == "\\0" else cat]
+        assert r["records"] == len(g)
+        for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            assert _rank_ok(g["amount"], r[name], q, 0.01)
+
+    days = acc.dropna(subset=["user", "timestamp"])
+    exact = days.groupby(days["timestamp"].dt.date)["user"].nunique()
+    approx = {r["day"]: r["users"] for r in topic_reports.approx_distinct_users_daily(spark, sf001).collect()}
+    assert set(approx) == set(exact.index)
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact.index)
+
+    typed = topic_reports.typed(spark, sf001, extra=("record_time",)).where("timestamp IS NOT NULL")
+    delays = typed.select("partition", seconds_between(F.col("record_time"), F.col("timestamp")).alias("d")).toPandas()
+    for r in topic_reports.event_delay_quantiles(spark, sf001).collect():
+        d = delays[delays["partition"] == r["partition"]]["d"]
+        assert r["records"] == len(d)
+        for q, name in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            assert _rank_ok(d, r[name], q, 0.01)
