@@ -70,3 +70,13 @@ def test_consumer_restart_laws(spark, sf001):
     assert sum(x["correctTransactionCount"] for x in new) == r["correctTransactionCount"]
     assert sum(x["incorrectTransactionCount"] for x in new) == r["incorrectTransactionCount"]
     assert sum(x["totalRevenue"] or 0 for x in new) == (r["totalRevenue"] or 0)
+
+
+def test_stream_dedupe_agrees_with_batch_dedupe(spark, sf001):
+    streamed = stream_jobs.stream_dedupe_watermark(spark, sf001)
+    batch = topic_reports.dedupe_redeliveries(spark, sf001)
+    assert streamed.count() == batch.count()
+    # which copy survives within one micro-batch is open, so offsets are not compared
+    cols = ["partition", "user", "productType", "eventType", "category", "amount", "timestamp"]
+    assert streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
+    assert batch.select(cols).exceptAll(streamed.select(cols)).count() == 0
