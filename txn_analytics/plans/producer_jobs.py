@@ -11,12 +11,14 @@ import dataclasses
 import datetime as dt
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txn_analytics.config import load_settings
 from txn_analytics.functions import records as rec
 from txn_analytics.operators import outbound, producer_logs
+from txn_analytics.schema import ENVELOPE_SCHEMA
 from txn_analytics.session import new_run_dir
 from txn_analytics.sinks import topic as topic_sink_ops
 from txn_analytics.sources import generator
@@ -103,11 +105,11 @@ def publish_batch(df: DataFrame, settings: ProducerSettings) -> None:
 
 def _next_offsets(spark: SparkSession, path: str) -> DataFrame | None:
     """Per partition, the offset after the last published record; None before the first."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+    try:
+        existing = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+        existing.inputFiles()
+    except AnalysisException:  # nothing published yet
         return None
-    existing = spark.read.parquet(path)
     return existing.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
 
 
