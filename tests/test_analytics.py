@@ -206,3 +206,16 @@ def test_approximate_reports_on_the_stored_topic(spark, sf001):
         assert r["records"] == len(d)
         for q, name in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
             assert _rank_ok(d, r[name], q, 0.01)
+
+
+def test_registration_check_both_join_paths(spark, sf001, monkeypatch):
+    from txn_analytics.operators import quality
+    from txn_analytics.plans import topic_reports
+    from txn_analytics.sources.tables import read_table
+
+    typed = topic_reports.typed(spark, sf001)
+    users = read_table(spark, sf001, "user_dictionary")
+    direct = {tuple(r) for r in quality.transactions_before_registration(typed, users).collect()}
+    monkeypatch.setattr(quality, "is_small", lambda df, max_rows=0: False)
+    staged = {tuple(r) for r in quality.transactions_before_registration(typed, users).collect()}
+    assert direct == staged and len(direct) > 0

@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+def is_small(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``lookup`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return lookup.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast of ``lookup`` only when it has at most ``max_rows`` rows.
 
     The count runs on the lookup alone (a dictionary or an aggregate), never on the fact
     side, and stops reading once the limit is passed.
     """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
+    if is_small(lookup, max_rows):
         return F.broadcast(lookup)
     return lookup

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txn_analytics.functions.records import all_fields_null, event_time, typed_rows
 from txn_analytics.functions.timefmt import utc_date, utc_hour
 from txn_analytics.functions.validation import filter_accepted, filter_rejected, rejection_reason
-from txn_analytics.operators.joins import broadcast_if_small
+from txn_analytics.operators.joins import broadcast_if_small, is_small
 from txn_analytics.schema import TRANSACTION_FIELDS, require_columns
 
 
@@ -166,24 +166,28 @@ def dedupe_redeliveries(envelope: DataFrame) -> DataFrame:
 def transactions_before_registration(typed: DataFrame, users: DataFrame) -> DataFrame:
     """Accepted rows dated before their user was added to the user dictionary.
 
-    Rows are first reduced to each user's earliest event time (partial aggregation, so a
-    dominant user costs one row); that per-user table meets the dictionary, leaving the
-    users with at least one early row. Only those candidates, broadcast after a size check,
-    are joined back to the rows. No row is shuffled by user.
+    A dictionary that passes the size check is broadcast: one pass over the rows, no
+    shuffle. A larger one is never joined with the rows directly: rows are first reduced to
+    each user's earliest event time (partial aggregation, so a dominant user costs one
+    row), that per-user table meets the dictionary, and only the users with an early row
+    are joined back to the rows. No row is shuffled by user either way.
     """
     require_columns(typed, "partition", "offset", "user", "amount", "timestamp")
     registered = users.where(F.col("added_at").isNotNull()).select("user", "added_at")
     rows = filter_accepted(typed).where(
         F.col("user").isNotNull() & F.col("timestamp").isNotNull()
     )
-    first = rows.groupBy("user").agg(F.min("timestamp").alias("first_ts"))
-    candidates = (
-        first.join(registered, ["user"])
-        .where(F.col("first_ts") < F.col("added_at"))
-        .select("user", "added_at")
-    )
+    if is_small(registered):
+        lookup = F.broadcast(registered)
+    else:
+        first = rows.groupBy("user").agg(F.min("timestamp").alias("first_ts"))
+        lookup = broadcast_if_small(
+            first.join(registered, ["user"])
+            .where(F.col("first_ts") < F.col("added_at"))
+            .select("user", "added_at")
+        )
     return (
-        rows.join(broadcast_if_small(candidates), ["user"])
+        rows.join(lookup, ["user"])
         .where(F.col("timestamp") < F.col("added_at"))
         .select("partition", "offset", "user", "amount", F.col("timestamp").alias("event_time"), "added_at")
     )
