@@ -80,3 +80,18 @@ def test_stream_dedupe_agrees_with_batch_dedupe(spark, sf001):
     cols = ["partition", "user", "productType", "eventType", "category", "amount", "timestamp"]
     assert streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
     assert batch.select(cols).exceptAll(streamed.select(cols)).count() == 0
+
+
+def test_command_line_report_and_consumer(spark, sf0001, scratch):
+    from txn_analytics.__main__ import main
+
+    assert main(["report", "topic_reports.validity_counts", sf0001, f"{scratch}/vc"]) == 0
+    row = spark.read.parquet(f"{scratch}/vc").first()
+    assert row["correctTransactionCount"] + row["incorrectTransactionCount"] == read_envelopes(spark, sf0001).count()
+    conf = f"{scratch}/app.ini"
+    with open(conf, "w") as fh:
+        fh.write(f"[consumer]\nsource_path = {sf0001}/topic_messages.parquet\noutput_root = {scratch}/consumer\n")
+    assert main(["consumer", "--config", conf, "--once"]) == 0
+    assert spark.read.text(f"{scratch}/consumer/audit").count() == read_envelopes(spark, sf0001).count()
+    with pytest.raises(SystemExit):
+        main(["report", "nowhere.nothing", sf0001, f"{scratch}/x"])
