@@ -50,8 +50,15 @@ def test_topic_source_delivers_every_record_once(spark, sf0001):
     assert out.exceptAll(env).count() == 0 and env.exceptAll(out).count() == 0
 
 
-def test_consumer_restart_laws(spark, sf001):
-    out = {r["batch_id"]: r for r in batch_replay.consumer_restart(spark, sf001).collect()}
+def test_consumer_restart_laws(spark, sf001, scratch):
+    out = {r["batch_id"]: r for r in batch_replay.consumer_restart(spark, sf001, f"{scratch}/restart").collect()}
+    progress = spark.read.parquet(f"{scratch}/restart/_progress")
+    # new batches are contiguous offset ranges per partition that do not overlap
+    ranges = sorted((r["partition"], r["start_offset"], r["end_offset"], r["batch_id"]) for r in progress.collect())
+    for a, b in zip(ranges, ranges[1:]):
+        if a[0] == b[0]:
+            assert a[2] <= b[1] and a[3] <= b[3]
+    assert {r["batch_id"] for r in progress.collect()} == set(out)
     log = read_table(spark, sf001, "stream_batches")
     last = log.agg(F.max("batch_id")).first()[0]
     pending = [r[0] for r in log.groupBy("batch_id").agg(F.count("committed_at").alias("c")).where("c = 0").collect()]
