@@ -381,3 +381,17 @@ SELECT CAST(sum(amount) FILTER (WHERE amount > 0) AS BIGINT) AS totalRevenue,
        CAST(count(*) FILTER (WHERE amount > 0) AS BIGINT) AS correctTransactionCount,
        CAST(count(*) FILTER (WHERE NOT coalesce(amount > 0, false)) AS BIGINT) AS incorrectTransactionCount
 FROM typed"""
+
+# Quarantine lines: rejected rows as JSON objects, members in field order, NULL members
+# left out, the time in UTC with exactly three fraction digits.
+QUARANTINE_LINES_SQL = f"""{_W}
+SELECT '{{' || concat_ws(',',
+    CASE WHEN "user" IS NOT NULL THEN '"user":' || to_json("user") END,
+    CASE WHEN productType IS NOT NULL THEN '"productType":' || to_json(productType) END,
+    CASE WHEN eventType IS NOT NULL THEN '"eventType":' || to_json(eventType) END,
+    CASE WHEN category IS NOT NULL THEN '"category":' || to_json(category) END,
+    CASE WHEN amount IS NOT NULL THEN '"amount":' || CAST(amount AS VARCHAR) END,
+    CASE WHEN "timestamp" IS NOT NULL
+         THEN '"timestamp":"' || strftime(timezone('UTC', "timestamp"), '%Y-%m-%dT%H:%M:%S.%gZ') || '"' END
+) || '}}' AS "value"
+FROM typed WHERE amount IS NULL OR amount <= 0"""
