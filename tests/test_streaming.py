@@ -148,6 +148,10 @@ def test_settings_from_file_and_environment(tmp_path):
     s = consumer.ConsumerSettings.load(str(conf), environ={"TXN_CONSUMER_TRIGGER_INTERVAL": "5 seconds"})
     assert s.output_root == "/data/out" and s.trigger_interval == "5 seconds"
     assert s.source_path == "/data/topic" and s.checkpoint == "/data/out/_checkpoint"
+    kafka_conf = tmp_path / "kafka.ini"
+    kafka_conf.write_text("[consumer]\noutput_root = /data/out\nbootstrap_servers = b:9092\n")
+    k = consumer.ConsumerSettings.load(str(kafka_conf), environ={"TXN_CONSUMER_MIN_PARTITIONS": "48"})
+    assert k.source().kafka_options(streaming=True)["minPartitions"] == "48"
     bad = tmp_path / "bad.ini"
     bad.write_text("[consumer]\noutput_rot = /x\n")
     with pytest.raises(ValueError):
