@@ -219,3 +219,14 @@ def test_registration_check_both_join_paths(spark, sf001, monkeypatch):
     monkeypatch.setattr(quality, "is_small", lambda df, max_rows=0: False)
     staged = {tuple(r) for r in quality.transactions_before_registration(typed, users).collect()}
     assert direct == staged and len(direct) > 0
+
+
+def test_models_on_degenerate_input(spark, typed):
+    cats = spark.createDataFrame([("app", "digital")], "category string, product_type string")
+    assert models.user_spend_clusters(typed.where("false"), cats).count() == 0
+    one = models.user_spend_clusters(typed.where("user = 'hot'"), cats).collect()
+    assert len(one) == 1 and one[0]["cluster"] == 0
+    scored, auc = models.chargeback_risk_model(typed.where("false"))
+    assert scored.count() == 0 and auc != auc
+    scored, auc = models.chargeback_risk_model(typed.where("eventType = 'purchase'"))
+    assert auc != auc and {r["chargeback_probability"] for r in scored.collect()} <= {0.0}

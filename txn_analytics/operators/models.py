@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -92,6 +93,8 @@ def daily_revenue_trend(
 # Most dictionary categories used as clustering features (one column each).
 MAX_FEATURE_CATEGORIES = 500
 
+CLUSTER_SCHEMA = "user string, cluster int, totalAmount bigint, top_category string, top_share double"
+
 
 def spend_shares(typed: DataFrame, categories: list[str]) -> DataFrame:
     """Per user: accepted revenue and the share of it in each listed category, plus
@@ -128,12 +131,22 @@ def user_spend_clusters(
     names = sorted(r["category"] for r in listed)
     shares = spend_shares(typed, names)
     cols = [f"share_{i}" for i in range(len(names))] + ["share_other"]
-    features = VectorAssembler(inputCols=cols, outputCol="features").transform(shares)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+    features = VectorAssembler(inputCols=cols, outputCol="features").transform(shares).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    users = features.count()
+    if users == 0:
+        return features.sparkSession.createDataFrame([], CLUSTER_SCHEMA)
+    # k-means needs at least two clusters and as many points as clusters.
+    if users < 2:
+        clustered = features.withColumn("cluster", F.lit(0))
+    else:
+        model = KMeans(k=max(2, min(k, users)), seed=seed, featuresCol="features", predictionCol="cluster")
+        clustered = model.fit(features).transform(features)
     labels = F.array(*[F.lit(n) for n in names], F.lit("other"))
     weights = F.array(*[F.col(c) for c in cols])
     top = F.array_max(F.arrays_zip(weights.alias("w"), labels.alias("c")))
-    return model.transform(features).select(
+    return clustered.select(
         "user",
         F.col("cluster").cast("int").alias("cluster"),
         "totalAmount",
@@ -178,9 +191,21 @@ def chargeback_risk_model(
         outputCol="features",
         numFeatures=features,
     )
+    train = rows.where(~F.col("holdout"))
+    held = rows.where(F.col("holdout"))
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).first()
+    if stats["n"] == 0 or stats["rate"] in (0.0, 1.0):
+        # Nothing to learn from: every held-out row gets the training base rate.
+        rate = float(stats["rate"] or 0.0)
+        out = held.select(
+            "partition", "offset", "user", "productType", "category", "amount",
+            F.col("label").cast("int").alias("is_chargeback"),
+            F.lit(rate).alias("chargeback_probability"),
+        )
+        return out, float("nan")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
-    model = Pipeline(stages=[hasher, lr]).fit(rows.where(~F.col("holdout")))
-    scored = model.transform(rows.where(F.col("holdout")))
+    model = Pipeline(stages=[hasher, lr]).fit(train)
+    scored = model.transform(held)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     out = scored.select(
         "partition",
