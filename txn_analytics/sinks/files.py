@@ -11,6 +11,7 @@ Two write modes:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,3 +102,23 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
         .option("timeZone", "UTC")
         .json(path)
     )
+
+
+def read_stored(spark: SparkSession, path: str, schema: str | T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read back an output with its known schema; empty when nothing was written yet.
+
+    Per-batch outputs carry ``batch_id`` from their ``batch_id=N`` directories; give it in
+    ``schema`` so that it is typed, and present even when no batch directory exists.
+    """
+    try:
+        if fmt == "text":
+            df = spark.read.text(path)
+        else:
+            df = spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException:  # no output at all
+        return spark.createDataFrame([], schema)
+    wanted = spark.createDataFrame([], schema).schema
+    for field in wanted.fields:
+        if field.name not in df.columns:
+            df = df.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in wanted.fields])
