@@ -54,7 +54,11 @@ def _summarise(k: int):
 
 def misra_gries(items: DataFrame, col: str, k: int = DEFAULT_COUNTERS) -> tuple[DataFrame, int]:
     """A merged Misra-Gries summary of ``col``: (``item, n`` with ``n`` a lower bound of each
-    item's count, the number of rows summarised)."""
+    item's count, the number of rows summarised).
+
+    After the merge's cut at the ``(k+1)``-th largest counter at most ``k`` items remain,
+    all among the ``k + 1`` largest; those (a bounded list) form the result.
+    """
     summaries = items.select(F.col(col).cast("string").alias("item")).mapInPandas(
         _summarise(k), _SUMMARY_SCHEMA
     )
@@ -63,13 +67,16 @@ def misra_gries(items: DataFrame, col: str, k: int = DEFAULT_COUNTERS) -> tuple[
         .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    n_rows = summed.where(F.col("item").isNull()).agg(F.sum("total")).first()[0] or 0
-    counters = summed.where(F.col("item").isNotNull()).select("item", "n")
-    # The (k+1)-th largest summed counter (a top-(k+1), not a sort), subtracted from all.
-    top = counters.orderBy(F.col("n").desc()).limit(k + 1).collect()
+    try:
+        n_rows = summed.where(F.col("item").isNull()).agg(F.sum("total")).first()[0] or 0
+        counters = summed.where(F.col("item").isNotNull()).select("item", "n")
+        # The k + 1 largest summed counters: a top-(k+1) per task and a merge, not a sort.
+        top = counters.orderBy(F.col("n").desc()).limit(k + 1).collect()
+    finally:
+        summed.unpersist()
     cut = top[k]["n"] if len(top) > k else 0
-    merged = counters.withColumn("n", F.col("n") - F.lit(cut)).where(F.col("n") > 0)
-    return merged, n_rows
+    kept = [(r["item"], r["n"] - cut) for r in top if r["n"] > cut]
+    return items.sparkSession.createDataFrame(kept, "item string, n long"), int(n_rows)
 
 
 def heavy_hitters(
