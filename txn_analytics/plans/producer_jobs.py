@@ -169,6 +169,7 @@ def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outbound_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outbound rows failing the zero-amount, category and known-user checks."""
     return outbound.outbound_checks(
         outbound_table(spark, data_dir),
         read_table(spark, data_dir, "category_dictionary"),
@@ -181,12 +182,15 @@ def producer_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def producer_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sends, failed attempts, exhausted sends and starts per hour of producer logs."""
     return producer_logs.delivery_report(producer_log(spark, data_dir))
 
 
 def producer_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed and exhausted sends per error class."""
     return producer_logs.failure_reasons(producer_log(spark, data_dir))
 
 
 def producer_sent_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successfully sent payloads summarised per day of logging."""
     return producer_logs.sent_revenue(producer_log(spark, data_dir))
