@@ -102,3 +102,15 @@ def test_command_line_report_and_consumer(spark, sf0001, scratch):
     assert spark.read.text(f"{scratch}/consumer/audit").count() == read_envelopes(spark, sf0001).count()
     with pytest.raises(SystemExit):
         main(["report", "nowhere.nothing", sf0001, f"{scratch}/x"])
+
+
+def test_command_line_producer_publishes_one_batch(spark, sf0001, scratch):
+    from txn_analytics.__main__ import main
+
+    conf = f"{scratch}/producer.ini"
+    with open(conf, "w") as fh:
+        fh.write(f"[producer]\noutput_path = {scratch}/topic\nrows_per_batch = 25\n")
+    assert main(["producer", "--config", conf, "--data-dir", sf0001, "--checkpoint", f"{scratch}/ck", "--once"]) == 0
+    out = spark.read.parquet(f"{scratch}/topic")
+    assert out.count() == 25
+    assert out.groupBy("partition").agg(F.max("offset") - F.min("offset") + 1 - F.count(F.lit(1))).collect()[0][1] == 0
