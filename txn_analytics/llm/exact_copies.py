@@ -24,6 +24,7 @@ from itertools import chain
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TABLE_BYTES = 64 << 20  # content that a task's table holds before it spills
 SPILL_FILES = 16
@@ -157,7 +158,7 @@ def _merged_heads(limit: int):
     return fn
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def content_digest(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """SHA-256 of the normalised text."""
     for batch in texts:

@@ -22,6 +22,7 @@ from zlib import crc32
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txn_analytics.llm.storage import stored
 from txn_analytics.llm.url_templates import url_host
@@ -183,7 +184,7 @@ def style_importance(pages: DataFrame) -> DataFrame:
     )
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _main_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for pages, removed in batches:
         texts = [read_page(p, frozenset(r or ()))[0] for p, r in zip(pages.to_pylist(), removed.to_pylist())]

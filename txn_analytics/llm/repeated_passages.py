@@ -26,12 +26,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txn_analytics.llm.storage import stored
 
 _KEY = ["doc_id", "text_hash"]
-_RUNS = "doc_id long, text_hash long, first int, last int, run long, stretch long"
-_WINDOWS = "doc_id long, text_hash long, first int, hash long"
+_RUNS = "doc_id long, text_hash int, first int, last int, run long, stretch long"
+_WINDOWS = "doc_id long, text_hash int, first int, hash long"
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -119,6 +120,10 @@ def _text_windows(window: int):
     return fn
 
 
+def _kept_type(last: str) -> T.StructType:
+    return T.StructType().add("n_words", T.LongType()).add("n_removed", T.LongType()).add(last, T.StringType())
+
+
 def without_spans(text: str | None, spans: list[dict] | None) -> tuple[int, list[bytes]]:
     """The number of words, and the words outside ``spans`` (word places, end exclusive)."""
     words = (text or "").encode().split()
@@ -130,7 +135,7 @@ def without_spans(text: str | None, spans: list[dict] | None) -> tuple[int, list
     return len(words), [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
 
 
-@F.arrow_udf("n_words long, n_removed long, kept_text string")
+@F.arrow_udf(_kept_type("kept_text"))
 def _kept(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, spans in batches:
         rows = [without_spans(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())]
@@ -144,7 +149,7 @@ def _kept(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         )
 
 
-@F.arrow_udf("n_words long, n_removed long, kept_sha256 string")
+@F.arrow_udf(_kept_type("kept_sha256"))
 def _kept_digest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, spans in batches:
         rows = [without_spans(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())]
@@ -163,7 +168,7 @@ def with_repeated_spans(docs: DataFrame, window: int, id_col: str = "doc_id", te
     of ``first`` and exclusive ``end``, which may overlap; null if there are none)."""
     rows = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("doc_id"),
-        F.xxhash64(text_col).alias("text_hash"),  # tells rows that share an id apart
+        F.hash(text_col).alias("text_hash"),  # tells rows that share an id apart
         F.col(text_col).alias("text"),
         F.col(id_col).isNull().alias("no_id"),
     )
