@@ -59,21 +59,18 @@ def test_sessions_match_brute_force(typed, rows):
             n, total, prev = n + 1, total + int(amt), ts
         want.add((user, start, prev + pd.Timedelta(minutes=30), n, total))
     want = {(u, s.to_pydatetime(), e.to_pydatetime(), n, t) for u, s, e, n, t in want}
-    for chunk in (7, 60, 24 * 60):
-        got = {tuple(r) for r in event_time.user_sessions(typed, chunk_minutes=chunk).collect()}
-        assert got == want, chunk
+    assert {tuple(r) for r in event_time.user_sessions(typed).collect()} == want
 
 
 def test_heavy_hitters(spark, typed, rows):
     acc = _accepted(rows).dropna(subset=["user"])
     exact = acc["user"].value_counts()
     n = len(acc)
-    for k in (20, 1999):
-        got = {r["user"]: r["records"] for r in sketches.heavy_hitters(typed.repartition(5).where("amount > 0 AND user IS NOT NULL"), "user", 0.01, k).collect()}
-        eps = n / (k + 1)
-        assert set(exact[exact >= 0.01 * n].index) <= set(got)
-        assert all(exact[u] >= 0.01 * n - eps for u in got)
-        assert all(exact[u] - eps <= c <= exact[u] for u, c in got.items())
+    accepted = typed.repartition(5).where("amount > 0 AND user IS NOT NULL")
+    got = {r["user"]: r["records"] for r in sketches.heavy_hitters(accepted, "user", 0.01).collect()}
+    assert set(exact[exact >= 0.01 * n].index) <= set(got)
+    assert all(exact[u] >= (0.01 - 2 * sketches.MARGIN) * n for u in got)
+    assert all(abs(exact[u] - c) <= sketches.MARGIN * n for u, c in got.items())
 
 
 def test_percentiles_and_distinct_are_close(typed, rows):
@@ -208,19 +205,6 @@ def test_approximate_reports_on_the_stored_topic(spark, sf001):
             assert _rank_ok(d, r[name], q, 0.01)
 
 
-def test_registration_check_both_join_paths(spark, sf001, monkeypatch):
-    from txn_analytics.operators import quality
-    from txn_analytics.plans import topic_reports
-    from txn_analytics.sources.tables import read_table
-
-    typed = topic_reports.typed(spark, sf001)
-    users = read_table(spark, sf001, "user_dictionary")
-    direct = {tuple(r) for r in quality.transactions_before_registration(typed, users).collect()}
-    monkeypatch.setattr(quality, "is_small", lambda df, max_rows=0: False)
-    staged = {tuple(r) for r in quality.transactions_before_registration(typed, users).collect()}
-    assert direct == staged and len(direct) > 0
-
-
 def test_models_on_degenerate_input(spark, typed):
     cats = spark.createDataFrame([("app", "digital")], "category string, product_type string")
     assert models.user_spend_clusters(typed.where("false"), cats).count() == 0

@@ -132,3 +132,18 @@ def test_producer_laws(spark, sf001):
     cats = read_table(spark, sf001, "category_dictionary")
     assert typed.join(cats, (typed.category == cats.category) & (typed.productType == cats.product_type), "left_anti").count() == 0
     assert out.select("topic").distinct().collect()[0][0] == "transactions"
+
+
+def test_dense_index_has_no_gaps_or_repeats(spark):
+    from txn_analytics.operators.ordering import with_dense_index
+
+    # Few range samples must not matter: numbering may not depend on a second look at the data.
+    before = spark.conf.get("spark.sql.execution.rangeExchange.sampleSizePerPartition")
+    spark.conf.set("spark.sql.execution.rangeExchange.sampleSizePerPartition", "1")
+    try:
+        df = spark.range(60_000).selectExpr("id % 3 AS p", "cast(id % 20011 AS string) AS key")
+        got = with_dense_index(df, ["key"], "seq", "p").groupBy("p").agg({"seq": "max", "*": "count"}).collect()
+        distinct = with_dense_index(df, ["key"], "seq", "p").select("p", "seq").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.execution.rangeExchange.sampleSizePerPartition", before)
+    assert distinct == 60_000 and all(r["max(seq)"] == r["count(1)"] - 1 for r in got)

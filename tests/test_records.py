@@ -141,3 +141,23 @@ def test_encode_parse_roundtrip(spark):
     assert values[2].endswith('"timestamp":"2026-03-01T00:00:00.123456Z"}')
     back = rec.cast_event_time(rec.parse_transactions(rec.decode_payload(enc, keep=())))
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_only_one_whole_json_object_is_parsed(spark):
+    # Made-up payloads around one valid object.
+    one = '{"user":"a","amount":5}'
+    texts = [one, f"  {one}\n", one + " junk", one + one, f"{one},{one}", "{'user':'a','amount':5}", f"[{one}]", "", "7", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, json string")
+    got = {r["i"]: (r["user"], r["amount"]) for r in rec.parse_transactions(df).collect()}
+    assert got == {i: ("a", 5) if i < 2 else (None, None) for i in range(len(texts))}
+
+
+def test_rewritten_batch_leaves_no_old_lines(spark, scratch):
+    rows = spark.createDataFrame(
+        [(1, None, None, None, None, 0, None)],
+        "batch_id long, user string, productType string, eventType string, category string, amount int, timestamp timestamp",
+    )
+    files.write_quarantine(rows, scratch, "batch_id", 1)
+    assert spark.read.text(f"{scratch}/batch_id=1").count() == 1
+    files.write_quarantine(rows.where("amount > 0"), scratch, "batch_id", 1)
+    assert spark.read.text(f"{scratch}/batch_id=1").count() == 0

@@ -158,18 +158,30 @@ def test_settings_from_file_and_environment(tmp_path):
         consumer.ConsumerSettings.load(str(bad))
 
 
+def _arriving(when, *args, **kwargs):
+    """Topic records with their record time set to ``when``."""
+    at = when.replace(tzinfo=dt.timezone.utc)
+    return [(*r[:5], at, *r[6:]) for r in envelope_rows(*args, **kwargs)]
+
+
 def test_watermark_drops_late_rows_and_emits_closed_windows(spark, scratch):
     src = f"{scratch}/topic"
-    _write(src, "a.parquet", envelope_rows([(0, "A", _valid("u1", 10, T0))], start_offset=0))
-    _write(src, "b.parquet", envelope_rows([(1, "A", _valid("u1", 20, T0 + dt.timedelta(hours=3)))], start_offset=1))
-    _write(src, "c.parquet", envelope_rows([(2, "A", _valid("u1", 30, T0 + dt.timedelta(hours=3, minutes=30)))], start_offset=2))
+    _write(src, "a.parquet", _arriving(T0, [(0, "A", _valid("u1", 10, T0))], start_offset=0))
+    # Dated 5.5 hours ahead: left out, and the rows that follow are still on time.
+    _write(src, "a2.parquet", _arriving(T0, [(0, "A", _valid("u1", 99, T0 + dt.timedelta(hours=5, minutes=30)))], start_offset=9))
+    _write(src, "a3.parquet", _arriving(T0, [(0, "A", _valid("u1", 1, T0 + dt.timedelta(minutes=1)))], start_offset=10))
+    later = T0 + dt.timedelta(hours=3)
+    _write(src, "b.parquet", _arriving(later, [(1, "A", _valid("u1", 20, later))], start_offset=1))
+    later += dt.timedelta(minutes=30)
+    _write(src, "c.parquet", _arriving(later, [(2, "A", _valid("u1", 30, later))], start_offset=2))
     # Late rows are filtered with the watermark of the previous batch, which has now passed
     # the first hour: a row from that hour arrives too late and is dropped.
-    _write(src, "d.parquet", envelope_rows([(3, "A", _valid("u1", 40, T0 + dt.timedelta(minutes=5)))], start_offset=3))
+    _write(src, "d.parquet", _arriving(later, [(3, "A", _valid("u1", 40, T0 + dt.timedelta(minutes=5)))], start_offset=3))
     from txn_analytics.functions.records import typed_rows
     from txn_analytics.sources.topic import TopicSource, stream_topic
 
-    stream = typed_rows(stream_topic(spark, TopicSource(path=src, max_files_per_trigger=1)))
+    records = stream_topic(spark, TopicSource(path=src, max_files_per_trigger=1))
+    stream = typed_rows(records.withColumnRenamed("timestamp", "record_time"), keep=("record_time",))
     q = (
         windows.watermarked_hourly_revenue(stream, "10 minutes")
         .writeStream.outputMode("append").format("parquet")
@@ -178,7 +190,7 @@ def test_watermark_drops_late_rows_and_emits_closed_windows(spark, scratch):
     )
     q.awaitTermination()
     rows = {r["window_start"]: r["totalRevenue"] for r in spark.read.parquet(f"{scratch}/w").collect()}
-    assert rows == {T0: 10}
+    assert rows == {T0: 11}
     dropped = sum(s.get("numRowsDroppedByWatermark", 0) for p in q.recentProgress for s in p["stateOperators"])
     assert dropped == 1
 
@@ -194,12 +206,12 @@ def test_running_user_totals_survive_a_failed_batch(spark, scratch, monkeypatch)
     real = consumer.files.write_parquet
     failed = []
 
-    def failing(df, path, batch_col=None, cluster=False):
+    def failing(df, path, batch_col=None, batch_id=None, cluster=False):
         # fail once after batch 2 merged its per-user state, before its output is written
         if path == s.running_totals_path and not failed and df.where(F.col("batch_id") == 2).count():
             failed.append(path)
             raise RuntimeError("injected failure after the state merge")
-        real(df, path, batch_col, cluster)
+        real(df, path, batch_col, batch_id, cluster)
 
     monkeypatch.setattr(consumer.files, "write_parquet", failing)
     with pytest.raises(StreamingQueryException):

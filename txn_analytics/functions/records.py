@@ -5,8 +5,7 @@ result is a *typed row*: the six transaction fields with the event time as a tim
 plus whatever envelope columns the caller kept (usually ``partition`` and ``offset``).
 ``encode_records`` is the inverse, from typed rows to a topic key and value.
 
-Every step is a projection over built-in expressions: no row leaves the JVM, and Catalyst
-prunes the JSON fields a later query does not use.
+Every step is a projection over built-in expressions, so no row leaves the JVM.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txn_analytics.functions.timefmt import utc_text_iso, utc_text_trimmed
 from txn_analytics.schema import TRANSACTION_FIELDS, WIRE_SCHEMA, require_columns
@@ -46,6 +46,12 @@ def decode_payload(envelope: DataFrame, keep: Sequence[str] = RECORD_ID) -> Data
     return envelope.select(*_present(envelope, keep), F.col("value").cast("string").alias("json"))
 
 
+def one_json_array(text: Column, schema: T.ArrayType) -> Column:
+    """The text's JSON values as an array. Read on its own, a text may go on after its first
+    value unnoticed; inside brackets, anything after it is an error or a second element."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, {"allowSingleQuotes": "false"})
+
+
 def parse_transactions(decoded: DataFrame, json_col: str = "json") -> DataFrame:
     """Parse JSON text leniently against the six-field schema and flatten it.
 
@@ -57,8 +63,9 @@ def parse_transactions(decoded: DataFrame, json_col: str = "json") -> DataFrame:
     others = [c for c in decoded.columns if c != json_col]
     # One parse per record: expanding the parsed struct through a generator keeps the
     # optimizer from splitting it into a separate JSON parse for every extracted field.
-    parsed = F.from_json(F.col(json_col), WIRE_SCHEMA)
-    return decoded.select(*others, F.inline(F.array(parsed)))
+    objects = one_json_array(F.col(json_col), T.ArrayType(WIRE_SCHEMA))
+    single = F.transform(F.array(objects), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0))))
+    return decoded.select(*others, F.inline(single))
 
 
 def event_time(text: Column) -> Column:
@@ -77,28 +84,9 @@ def cast_event_time(parsed: DataFrame, col: str = "timestamp") -> DataFrame:
     return parsed.withColumn(col, event_time(F.col(col)))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input with fewer splits than the cluster has cores over all cores.
-
-    Parsing JSON is CPU-bound; a topic archived as a few large unsplittable files would
-    otherwise be parsed by a few tasks. Large inputs have more splits than cores and pass
-    through unchanged, as do streams.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    # Hashing the record id spreads evenly and places every row the same way when a task
-    # is retried, without the sort a round-robin spread needs for that. No count is given,
-    # so adaptive execution sizes the partitions to the data.
-    ids = [c for c in RECORD_ID if c in df.columns]
-    return df.repartition(*ids) if len(ids) == len(RECORD_ID) else df.repartition(cores)
-
-
 def typed_rows(envelope: DataFrame, keep: Sequence[str] = RECORD_ID) -> DataFrame:
     """Decode, parse and cast topic records: the typed rows every report starts from."""
-    return cast_event_time(parse_transactions(decode_payload(spread_small_input(envelope), keep)))
+    return cast_event_time(parse_transactions(decode_payload(envelope, keep)))
 
 
 def all_fields_null() -> Column:

@@ -94,44 +94,33 @@ def event_delay_quantiles(typed: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
-def user_sessions(
-    typed: DataFrame, gap_minutes: int = 30, chunk_minutes: int = 5
-) -> DataFrame:
+def user_sessions(typed: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each user's accepted rows, split where consecutive event times are
     ``gap_minutes`` or more apart. A session ends ``gap_minutes`` after its last row.
 
     Two levels, so that no task needs a user's whole history:
 
-    1. Rows are cut into chunks of ``chunk_minutes`` per user and sessionised within each
-       chunk, in parallel, and each local session is reduced to one *segment* row
-       (first and last time, rows, amount). A user holding a third of all rows is spread
-       over as many tasks as they have chunks.
+    1. Rows are cut into chunks of ``gap_minutes`` per user. No gap fits inside a chunk, so
+       each is one *segment* row (first and last time, rows, amount). The sums are partial
+       before the shuffle, so a user holding a third of all rows costs few rows.
     2. Segments are merged per user in time order: a segment continues the previous one
        when it starts less than ``gap_minutes`` after the previous one ends. A user has at
-       most one segment per chunk plus one per gap of time, so this step is bounded by the
+       most one segment per chunk of time, so this step is bounded by the
        time span, not by the number of rows.
     """
     require_columns(typed, "user", "amount", "timestamp")
     gap = gap_minutes * 60 * 1_000_000
-    chunk = chunk_minutes * 60 * 1_000_000
     rows = (
         filter_accepted(typed)
         .where(F.col("user").isNotNull() & F.col("timestamp").isNotNull())
         .select("user", F.col("amount").cast("long").alias("amount"), F.unix_micros("timestamp").alias("t"))
-        .withColumn("chunk", F.floor(F.col("t") / chunk).cast("long"))
+        .withColumn("chunk", F.floor(F.col("t") / gap).cast("long"))
     )
-    in_chunk = Window.partitionBy("user", "chunk").orderBy("t")
-    prev = F.lag("t").over(in_chunk)
-    segments = (
-        rows.withColumn("starts", (prev.isNull() | (F.col("t") - prev >= gap)).cast("int"))
-        .withColumn("seg", F.sum("starts").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("user", "chunk", "seg")
-        .agg(
-            F.min("t").alias("t0"),
-            F.max("t").alias("t1"),
-            F.count(F.lit(1)).alias("n"),
-            F.sum("amount").alias("total"),
-        )
+    segments = rows.groupBy("user", "chunk").agg(
+        F.min("t").alias("t0"),
+        F.max("t").alias("t1"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("amount").alias("total"),
     )
     by_user = Window.partitionBy("user").orderBy("t0")
     prev_end = F.lag("t1").over(by_user)

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from txn_analytics.functions.timefmt import utc_date
 from txn_analytics.functions.validation import filter_accepted
-from txn_analytics.operators.joins import broadcast_if_small
 from txn_analytics.schema import PRODUCT_TYPES, require_columns
 
 
@@ -45,7 +44,7 @@ def amount_outlier_scores(typed: DataFrame, threshold: float = 3.0) -> DataFrame
     ).where(F.col("sd") > 0)
     z = (F.col("amount") - F.col("mean")) / F.col("sd")
     return (
-        rows.join(broadcast_if_small(stats), ["category"])
+        rows.join(stats, ["category"])
         .withColumn("z", z)
         .where(F.abs(F.col("z")) > threshold)
         .select("partition", "offset", "category", "amount", "z")

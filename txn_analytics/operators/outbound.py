@@ -13,7 +13,6 @@ from txn_analytics.functions.records import (
     parse_transactions,
     payload_json,
 )
-from txn_analytics.operators.joins import broadcast_if_small
 from txn_analytics.schema import TRANSACTION_FIELDS, require_columns
 
 
@@ -30,7 +29,7 @@ def outbound_checks(rows: DataFrame, categories: DataFrame, users: DataFrame) ->
     pairs = categories.select(
         F.col("product_type").alias("productType"), "category", F.lit(True).alias("_known_pair")
     ).distinct()
-    flagged = rows.join(broadcast_if_small(pairs), ["productType", "category"], "left")
+    flagged = rows.join(pairs, ["productType", "category"], "left")
     row_checks = flagged.agg(
         F.count_if(~F.coalesce(F.col("amount") > 0, F.lit(False))).alias("zero_amount"),
         F.count_if(F.col("_known_pair").isNull()).alias("category_mismatch"),

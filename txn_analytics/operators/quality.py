@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from txn_analytics.functions.records import all_fields_null, event_time, typed_rows
+from txn_analytics.functions.records import all_fields_null, event_time, one_json_array, typed_rows
 from txn_analytics.functions.timefmt import utc_date, utc_hour
 from txn_analytics.functions.validation import filter_accepted, filter_rejected, rejection_reason
-from txn_analytics.operators.joins import broadcast_if_small, is_small
 from txn_analytics.schema import TRANSACTION_FIELDS, require_columns
 
 
@@ -64,7 +64,7 @@ def category_mismatches(typed: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("productType").isNotNull() & F.col("category").isNotNull()
     )
     return (
-        rows.join(broadcast_if_small(pairs), ["productType", "category"], "left_anti")
+        rows.join(pairs, ["productType", "category"], "left_anti")
         .groupBy("productType", "category")
         .agg(F.count(F.lit(1)).alias("records"), F.sum(F.col("amount").cast("long")).alias("totalAmount"))
     )
@@ -109,9 +109,11 @@ def key_payload_mismatch(typed: DataFrame) -> DataFrame:
 def payload_schema_drift(decoded: DataFrame) -> DataFrame:
     """Top-level member names outside the six-field schema, with the records holding each."""
     require_columns(decoded, "json")
+    objects = one_json_array(F.col("json"), T.ArrayType(T.MapType(T.StringType(), T.StringType())))
     names = F.array_distinct(F.json_object_keys(F.col("json")))
     return (
-        decoded.select(F.explode(names).alias("field"))
+        decoded.where((F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull())
+        .select(F.explode(names).alias("field"))
         .where(~F.col("field").isin(*TRANSACTION_FIELDS))
         .groupBy("field")
         .agg(F.count(F.lit(1)).alias("records"))
@@ -166,26 +168,21 @@ def dedupe_redeliveries(envelope: DataFrame) -> DataFrame:
 def transactions_before_registration(typed: DataFrame, users: DataFrame) -> DataFrame:
     """Accepted rows dated before their user was added to the user dictionary.
 
-    A dictionary that passes the size check is broadcast: one pass over the rows, no
-    shuffle. A larger one is never joined with the rows directly: rows are first reduced to
-    each user's earliest event time (partial aggregation, so a dominant user costs one
-    row), that per-user table meets the dictionary, and only the users with an early row
-    are joined back to the rows. No row is shuffled by user either way.
+    Rows are first reduced to each user's earliest event time (partial aggregation, so a
+    dominant user costs one row). That table meets the dictionary, and only the users with an
+    early row are joined back to the rows.
     """
     require_columns(typed, "partition", "offset", "user", "amount", "timestamp")
     registered = users.where(F.col("added_at").isNotNull()).select("user", "added_at")
     rows = filter_accepted(typed).where(
         F.col("user").isNotNull() & F.col("timestamp").isNotNull()
     )
-    if is_small(registered):
-        lookup = F.broadcast(registered)
-    else:
-        first = rows.groupBy("user").agg(F.min("timestamp").alias("first_ts"))
-        lookup = broadcast_if_small(
-            first.join(registered, ["user"])
-            .where(F.col("first_ts") < F.col("added_at"))
-            .select("user", "added_at")
-        )
+    first = rows.groupBy("user").agg(F.min("timestamp").alias("first_ts"))
+    lookup = (
+        first.join(registered, ["user"])
+        .where(F.col("first_ts") < F.col("added_at"))
+        .select("user", "added_at")
+    )
     return (
         rows.join(lookup, ["user"])
         .where(F.col("timestamp") < F.col("added_at"))

@@ -1,95 +1,27 @@
-"""Heavy hitters with mergeable Misra-Gries summaries.
-
-Each task reads its rows in Arrow batches and keeps at most ``k`` counters (a Misra-Gries
-summary). The task summaries are merged in one step: counters are added per item by a
-distributed aggregation, then the ``(k+1)``-th largest sum is subtracted from all and
-items falling to zero or below are dropped. Every prune, in a task or in the merge,
-removes at least ``k + 1`` times its amount from the total count, so any item is
-undercounted by at most ``N / (k + 1)`` (Agarwal et al., *Mergeable Summaries*, 2012);
-with ``k = 1999`` every estimate is within ``0.0005 N``.
-
-Memory per task is ``O(k)`` whatever the number of distinct items, and only summaries
-(at most ``k`` rows per task) are shuffled, never the rows themselves.
-"""
+"""Frequent items from Spark's built-in sketch, whose size is fixed whatever the input."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_COUNTERS = 1999
-
-_SUMMARY_SCHEMA = "item string, n long, total long"
-
-# The task-side functions below travel with the job by value, so executors need not have
-# this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summarise(k: int):
-    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            counts = _prune(counts.add(pdf["item"].value_counts(), fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"item": counts.index.astype(object), "n": counts.values, "total": 0})
-        yield pd.DataFrame({"item": [None], "n": [0], "total": [total]})
+TRACKED_ITEMS = 10_000
+MARGIN = 0.0025  # share of the rows by which an estimate may fall short
 
-    return fn
 
-
-def misra_gries(items: DataFrame, col: str, k: int = DEFAULT_COUNTERS) -> tuple[DataFrame, int]:
-    """A merged Misra-Gries summary of ``col``: (``item, n`` with ``n`` a lower bound of each
-    item's count, the number of rows summarised).
-
-    After the merge's cut at the ``(k+1)``-th largest counter at most ``k`` items remain,
-    all among the ``k + 1`` largest; those (a bounded list) form the result.
-    """
-    summaries = items.select(F.col(col).cast("string").alias("item")).mapInPandas(
-        _summarise(k), _SUMMARY_SCHEMA
-    )
-    summed = (
-        summaries.groupBy("item")
-        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        n_rows = summed.where(F.col("item").isNull()).agg(F.sum("total")).first()[0] or 0
-        counters = summed.where(F.col("item").isNotNull()).select("item", "n")
-        # The k + 1 largest summed counters: a top-(k+1) per task and a merge, not a sort.
-        top = counters.orderBy(F.col("n").desc()).limit(k + 1).collect()
-    finally:
-        summed.unpersist()
-    cut = top[k]["n"] if len(top) > k else 0
-    kept = [(r["item"], r["n"] - cut) for r in top if r["n"] > cut]
-    return items.sparkSession.createDataFrame(kept, "item string, n long"), int(n_rows)
-
-
-def heavy_hitters(
-    items: DataFrame, col: str, share: float = 0.01, k: int = DEFAULT_COUNTERS
-) -> DataFrame:
+def heavy_hitters(items: DataFrame, col: str, share: float = 0.01, tracked: int = TRACKED_ITEMS) -> DataFrame:
     """Items holding at least ``share`` of the rows, with estimated counts.
 
-    Every item with an exact count of at least ``share * N`` is returned; an item is
-    returned only when its estimate reaches ``share * N - N / (k + 1)``, so none below
-    ``share * N - N / (k + 1)`` appears. Estimates undercount by at most ``N / (k + 1)``.
+    An item is returned if its estimate reaches ``share - MARGIN`` of the rows, so none with
+    an exact share of at least ``share`` is missed. At most ``1 / (share - MARGIN)`` items can
+    qualify, which bounds how many are asked for.
     """
-    merged, n_rows = misra_gries(items, col, k)
-    threshold = n_rows * share - n_rows / (k + 1)
-    return merged.where(F.col("n") >= F.lit(threshold)).select(
-        F.col("item").alias(col), F.col("n").alias("records")
+    wanted = int(1.5 / (share - MARGIN))
+    found = items.select(F.col(col).cast("string").alias("item")).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(item, {wanted}, {tracked})").alias("top")
+    )
+    return (
+        found.select("n", F.inline("top"))
+        .where(F.col("count") >= (share - MARGIN) * F.col("n"))
+        .select(F.col("item").alias(col), F.col("count").alias("records"))
     )

@@ -3,7 +3,7 @@
 ``data_dir`` holds the tables as ``<name>.parquet``: ``topic_messages`` (records in the
 layout of a topic source), ``user_dictionary`` and ``category_dictionary``. Every report
 reads the whole topic; typed rows come from ``decode -> parse -> cast`` on the fly, and
-Catalyst prunes the envelope columns and JSON fields a report does not use.
+only the envelope columns a report uses are read.
 """
 
 from __future__ import annotations
@@ -284,7 +284,7 @@ def partition_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_hitter_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users holding at least 1% of accepted rows, from mergeable Misra-Gries summaries."""
+    """Users holding at least 1% of accepted rows, from a sketch of fixed size."""
     rows = filter_accepted(typed(spark, data_dir)).where(F.col("user").isNotNull())
     return sketches.heavy_hitters(rows, "user", share=0.01)
 

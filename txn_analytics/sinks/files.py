@@ -4,15 +4,15 @@ Two write modes:
 
 * table mode (``batch_col=None``): plain append, for one-off runs over a table;
 * batch mode: rows carry a batch id and land in ``<path>/batch_id=N``; each write replaces
-  only the batch directories it contains (dynamic partition overwrite). A batch written
-  again after a failure replaces its earlier output, so replays leave no duplicates, and
-  earlier batches are never touched.
+  only the batch directories it contains. With ``batch_id`` the rows are those of one batch,
+  and its directory is replaced even if it now gets no rows. A batch written again after a
+  failure leaves no duplicates, and earlier batches are never touched.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,19 +24,14 @@ from txn_analytics.schema import TRANSACTION_FIELDS, TRANSACTION_SCHEMA, require
 QUARANTINE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
-def _writer(df: DataFrame, batch_col: str | None, cluster: bool = False) -> DataFrameWriter:
-    if batch_col is None:
-        return df.write.mode("append")
-    if cluster:
-        # Rows of many batches: range-partition on the batch id, then the other columns,
-        # so each task covers a contiguous run of batches (few files per batch directory)
-        # and a batch with very many rows is still split over several tasks.
-        df = df.repartitionByRange(batch_col, *[c for c in df.columns if c != batch_col])
-    return (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch_col)
-    )
+def _save(df: DataFrame, path: str, fmt: str, batch_col: str | None, batch_id: int | None = None, **options: str) -> None:
+    if batch_id is not None:  # replaces the batch's output even if there are no rows now
+        writer, path = df.drop(batch_col).write.mode("overwrite"), f"{path}/{batch_col}={batch_id}"
+    elif batch_col is not None:
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_col)
+    else:
+        writer = df.write.mode("append")
+    writer.options(**options).format(fmt).save(path)
 
 
 def _keep(batch_col: str | None) -> list[str]:
@@ -50,14 +45,9 @@ def audit_lines(typed: DataFrame, batch_col: str | None = None) -> DataFrame:
     return typed.select(*_keep(batch_col), line.alias("value"))
 
 
-def write_audit(
-    typed: DataFrame, path: str, batch_col: str | None = None, cluster: bool = False
-) -> None:
-    """Append one plain-text line per typed row to the audit directory.
-
-    ``cluster`` groups the rows of many batches by batch before writing (see module doc).
-    """
-    _writer(audit_lines(typed, batch_col), batch_col, cluster).text(path)
+def write_audit(typed: DataFrame, path: str, batch_col: str | None = None, batch_id: int | None = None) -> None:
+    """Append one plain-text line per typed row to the audit directory."""
+    _save(audit_lines(typed, batch_col), path, "text", batch_col, batch_id)
 
 
 def quarantine_rows(typed: DataFrame, batch_col: str | None = None) -> DataFrame:
@@ -66,25 +56,31 @@ def quarantine_rows(typed: DataFrame, batch_col: str | None = None) -> DataFrame
     return filter_rejected(typed).select(*_keep(batch_col), *TRANSACTION_FIELDS)
 
 
-def write_quarantine(
-    typed: DataFrame, path: str, batch_col: str | None = None, cluster: bool = False
-) -> None:
+def write_quarantine(typed: DataFrame, path: str, batch_col: str | None = None, batch_id: int | None = None) -> None:
     """Write rejected rows as JSON lines: members in field order, NULL members left out,
     times in UTC to the millisecond."""
-    (
-        _writer(quarantine_rows(typed, batch_col), batch_col, cluster)
-        .option("timestampFormat", QUARANTINE_TIME_FORMAT)
-        .option("timeZone", "UTC")
-        .option("ignoreNullFields", "true")
-        .json(path)
+    _save(
+        quarantine_rows(typed, batch_col),
+        path,
+        "json",
+        batch_col,
+        batch_id,
+        timestampFormat=QUARANTINE_TIME_FORMAT,
+        timeZone="UTC",
+        ignoreNullFields="true",
     )
 
 
 def write_parquet(
-    df: DataFrame, path: str, batch_col: str | None = None, cluster: bool = False
+    df: DataFrame, path: str, batch_col: str | None = None, batch_id: int | None = None, cluster: bool = False
 ) -> None:
-    """Store a report in full (no display cap), per batch when ``batch_col`` is given."""
-    _writer(df, batch_col, cluster).parquet(path)
+    """Store a report in full (no display cap), per batch when ``batch_col`` is given.
+
+    ``cluster`` groups the rows of many batches by batch first, for few files per batch.
+    """
+    if cluster:
+        df = df.repartitionByRange(batch_col, *[c for c in df.columns if c != batch_col])
+    _save(df, path, "parquet", batch_col, batch_id)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txn_analytics.operators.joins import broadcast_if_small
 from txn_analytics.operators.ordering import with_dense_index
 from txn_analytics.schema import EVENT_TYPES, PRODUCT_TYPES
 
@@ -83,11 +82,11 @@ def draw_transactions(
         amount.cast("int").alias("amount"),
         F.timestamp_micros(F.lit(start_us) + F.col("id") * F.lit(step_us)).alias("timestamp"),
     )
-    with_cat = drawn.join(broadcast_if_small(dictionaries.categories), ["productType"]).withColumn(
+    with_cat = drawn.join(dictionaries.categories, ["productType"]).withColumn(
         "category",
         F.element_at("choices", (_draw(seed, "category", F.size("choices")) + 1).cast("int")),
     )
-    users = broadcast_if_small(dictionaries.users)
+    users = dictionaries.users
     out = with_cat.join(users, ["user_idx"])
     keep = [c for c in ids.columns if c != "id"]
     return out.select(
