@@ -30,6 +30,7 @@ DIMENSIONS = 16
 CHAR_NGRAMS = (2, 3)
 BLANKS = 20  # n-grams without effect that every document has: short texts say little
 CACHED_WORDS = 300_000
+TRAINING_WORDS = 100_000  # words kept at once while training, on the driver
 
 
 class WordGrams(dict):
@@ -55,7 +56,7 @@ class WordGrams(dict):
         self[word] = at
         self.codes.append(code)
         self.sizes.append(len(grams))
-        self.grams.append(grams if self.weights is None else sum(map(self.weights.__getitem__, grams)))
+        self.grams.append(np.array(grams, np.int32) if self.weights is None else sum(map(self.weights.__getitem__, grams)))
         return at
 
     def forget(self) -> None:
@@ -94,7 +95,7 @@ class QualityModel:
         return (1 / (1 + np.exp(-np.clip(out, -500, 500)))).tolist()
 
 
-def train(texts: list[str | None], labels: list[int], epochs: int = 8, rate: float = 4.0, seed: int = 0) -> QualityModel:
+def train(texts: list[str | None], labels: list[int], epochs: int = 6, rate: float = 4.0, seed: int = 0) -> QualityModel:
     """Fit vectors and output weights by stochastic gradient descent on the log loss."""
     if not labels:
         return QualityModel(np.zeros(BUCKETS, np.float32), 0.0)
@@ -105,10 +106,12 @@ def train(texts: list[str | None], labels: list[int], epochs: int = 8, rate: flo
     bias = np.log([1 - share, share])  # what a document without n-grams gets
     words, docs = WordGrams(), []
     for text in texts:
+        if len(words) > TRAINING_WORDS:
+            words.forget()
         places = [words[w] for w in (text or "").encode().split()]
         if places:
             codes = np.array([words.codes[p] for p in places], np.int64)
-            found = np.concatenate([np.array(words.grams[p], np.int64) for p in places] + [_pairs(codes)])
+            found = np.concatenate([words.grams[p] for p in places] + [_pairs(codes)])
             grams, counts = np.unique(found, return_counts=True)
             docs.append((grams.astype(np.int32), (counts / (counts.sum() + BLANKS)).astype(np.float32)))
         else:
@@ -133,7 +136,7 @@ def train(texts: list[str | None], labels: list[int], epochs: int = 8, rate: flo
 def train_on_sample(
     docs: DataFrame,
     labels: DataFrame,
-    max_training_rows: int = 6000,
+    max_training_rows: int = 3000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",

@@ -20,7 +20,7 @@ no words. Repeated rows repeat each other's windows, so all of them lose those w
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -124,48 +124,49 @@ def _kept_type(last: str) -> T.StructType:
     return T.StructType().add("n_words", T.LongType()).add("n_removed", T.LongType()).add(last, T.StringType())
 
 
-def without_spans(text: str | None, spans: list[dict] | None) -> tuple[int, list[bytes]]:
-    """The number of words, and the words outside ``spans`` (word places, end exclusive)."""
+def without_spans(text: str | None, firsts: np.ndarray, ends: np.ndarray) -> tuple[int, list[bytes]]:
+    """The number of words, and the words outside the spans ``[firsts, ends)`` of word places."""
     words = (text or "").encode().split()
-    if not spans:
+    if not len(firsts):
         return len(words), words
-    edges = np.zeros(len(words) + 1, np.int64)
-    np.add.at(edges, [s["first"] for s in spans], 1)
-    np.add.at(edges, [s["end"] for s in spans], -1)
+    edges = np.bincount(firsts, minlength=len(words) + 1) - np.bincount(ends, minlength=len(words) + 1)
     return len(words), [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
 
 
-@F.arrow_udf(_kept_type("kept_text"))
-def _kept(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for texts, spans in batches:
-        rows = [without_spans(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())]
+def _kept_words(batches: Iterator[tuple[pa.Array, ...]], last: str, describe: Callable[[bytes], str]) -> Iterator[pa.Array]:
+    """Per text: its words, how many were removed, and ``describe`` of what stays."""
+
+    def places(lists: pa.ListArray) -> list[np.ndarray]:
+        values = lists.values.to_numpy(zero_copy_only=False)
+        offsets = lists.offsets.to_numpy()
+        return [values[a:b] for a, b in zip(offsets, offsets[1:])]
+
+    for texts, firsts, ends in batches:
+        rows = [without_spans(t.as_py(), a, b) for t, a, b in zip(texts, places(firsts), places(ends))]
         yield pa.StructArray.from_arrays(
             [
                 pa.array([n for n, _ in rows], pa.int64()),
                 pa.array([n - len(kept) for n, kept in rows], pa.int64()),
-                pa.array([b" ".join(kept).decode() for _, kept in rows], pa.string()),
+                pa.array([describe(b" ".join(kept)) for _, kept in rows], pa.string()),
             ],
-            ["n_words", "n_removed", "kept_text"],
+            ["n_words", "n_removed", last],
         )
 
 
+@F.arrow_udf(_kept_type("kept_text"))
+def _kept(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    yield from _kept_words(batches, "kept_text", bytes.decode)
+
+
 @F.arrow_udf(_kept_type("kept_sha256"))
-def _kept_digest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for texts, spans in batches:
-        rows = [without_spans(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())]
-        yield pa.StructArray.from_arrays(
-            [
-                pa.array([n for n, _ in rows], pa.int64()),
-                pa.array([n - len(kept) for n, kept in rows], pa.int64()),
-                pa.array([hashlib.sha256(b" ".join(kept)).hexdigest() for _, kept in rows], pa.string()),
-            ],
-            ["n_words", "n_removed", "kept_sha256"],
-        )
+def _kept_digest(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    yield from _kept_words(batches, "kept_sha256", lambda kept: hashlib.sha256(kept).hexdigest())
 
 
 def with_repeated_spans(docs: DataFrame, window: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``text`` and ``spans``, the word places covered by repeated windows (an array
-    of ``first`` and exclusive ``end``, which may overlap; null if there are none)."""
+    """``doc_id``, ``text``, ``firsts`` and ``ends``: the repeated spans of words, by the places of
+    their first words and of the words after them. Spans may overlap; without any, both arrays
+    are empty."""
     rows = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("doc_id"),
         F.hash(text_col).alias("text_hash"),  # tells rows that share an id apart
@@ -188,9 +189,15 @@ def with_repeated_spans(docs: DataFrame, window: int, id_col: str = "doc_id", te
     again = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     single = windows.join(again, "hash").select(*_KEY, "first", (F.col("first") + window).alias("end"))
     settled = candidates.where("settled").select(*_KEY, "first", (F.col("last") + window).alias("end"))
-    spans = single.unionAll(settled).groupBy(*_KEY).agg(F.collect_set(F.struct("first", "end")).alias("spans"))
+    spans = single.unionAll(settled).groupBy(*_KEY).agg(
+        F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends")
+    )
+    none = F.array().cast("array<int>")
     return rows.join(spans, _KEY, "left").select(
-        F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "text", "spans"
+        F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"),
+        "text",
+        F.coalesce("firsts", none).alias("firsts"),
+        F.coalesce("ends", none).alias("ends"),
     )
 
 
@@ -198,10 +205,10 @@ def remove_repeats(docs: DataFrame, window: int, id_col: str = "doc_id", text_co
     """Per document: ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``, the words that
     stay, joined by single spaces."""
     found = with_repeated_spans(docs, window, id_col, text_col)
-    return found.select("doc_id", _kept("text", "spans").alias("kept")).select("doc_id", "kept.*")
+    return found.select("doc_id", _kept("text", "firsts", "ends").alias("kept")).select("doc_id", "kept.*")
 
 
 def repeat_digests(docs: DataFrame, window: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Like :func:`remove_repeats`, with the SHA-256 of the kept text in its place."""
     found = with_repeated_spans(docs, window, id_col, text_col)
-    return found.select("doc_id", _kept_digest("text", "spans").alias("kept")).select("doc_id", "kept.*")
+    return found.select("doc_id", _kept_digest("text", "firsts", "ends").alias("kept")).select("doc_id", "kept.*")
