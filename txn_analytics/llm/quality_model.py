@@ -29,7 +29,7 @@ BUCKETS = 1 << 17
 DIMENSIONS = 16
 CHAR_NGRAMS = (2, 3)
 BLANKS = 20  # n-grams without effect that every document has: short texts say little
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 TRAINING_WORDS = 100_000  # words kept at once while training, on the driver
 
 
