@@ -26,9 +26,10 @@ def data_dir(scale: str) -> str:
 def duck(directory: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(directory, f"{t}.parquet")
-        if os.path.exists(path):
+    for name in sorted(os.listdir(directory)):
+        t, kind = os.path.splitext(name)
+        path = os.path.join(directory, name)
+        if kind == ".parquet":
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
