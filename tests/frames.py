@@ -9,16 +9,6 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = (
-    "topic_messages",
-    "stream_batches",
-    "outbound_transactions",
-    "producer_log",
-    "user_dictionary",
-    "category_dictionary",
-)
-
-
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 

@@ -32,9 +32,7 @@ def amount_outlier_scores(typed: DataFrame, threshold: float = 3.0) -> DataFrame
     """Accepted rows whose amount is more than ``threshold`` population standard deviations
     from the mean of its category (categories with zero deviation give no rows).
 
-    Mean and deviation come from one aggregate per category, joined back to the rows; the
-    statistics table (one row per category) is broadcast after a size check, so the rows
-    are never shuffled and a dominant category costs nothing extra.
+    Mean and deviation come from one aggregate per category, joined back to the rows.
     """
     require_columns(typed, "partition", "offset", "category", "amount")
     rows = filter_accepted(typed).where(F.col("category").isNotNull())

@@ -21,8 +21,7 @@ def outbound_checks(rows: DataFrame, categories: DataFrame, users: DataFrame) ->
     0), ``category_mismatch`` ((productType, category) not in the category dictionary) and
     ``unknown_user`` (user not in the user dictionary); all three rows always present.
 
-    The category dictionary is broadcast after a size check. For the user check rows are
-    first collapsed to distinct users with their row counts, so the join with the user
+    For the user check rows are first collapsed to distinct users with their row counts, so the join with the user
     dictionary sees each user once, however skewed the rows are.
     """
     require_columns(rows, "user", "productType", "category", "amount")

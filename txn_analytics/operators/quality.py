@@ -53,8 +53,7 @@ def bad_event_times(parsed: DataFrame) -> DataFrame:
 def category_mismatches(typed: DataFrame, categories: DataFrame) -> DataFrame:
     """Accepted rows whose (productType, category) is not a pair of the category dictionary.
 
-    Matching is exact text. The dictionary is broadcast after a size check; the fact side
-    is never shuffled for this join.
+    Matching is exact text.
     """
     require_columns(typed, "productType", "category", "amount")
     pairs = categories.select(
