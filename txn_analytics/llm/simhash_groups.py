@@ -179,13 +179,14 @@ def fingerprint_links(points: DataFrame, max_bits: int, cell_points: int = CELL_
     return dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(_cell_links(max_bits), "a long, b long")
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int, max_bits: int, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``,
-    the smallest id reachable over links of at most ``max_bits`` differing bits."""
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """``(doc_id, text_hash, fp, component_id)`` for every document."""
     marked = stored(
-        docs.select(F.col(id_col).cast("long").alias("doc_id"), fingerprints(shingle_words)(text_col).alias("fp")),
+        docs.select(
+            F.col(id_col).cast("long").alias("doc_id"),
+            F.xxhash64(text_col).alias("text_hash"),  # tells rows that share an id apart
+            fingerprints(shingle_words)(text_col).alias("fp"),
+        ),
         "fingerprints",
     )
     points = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprints")
@@ -195,7 +196,15 @@ def near_duplicate_groups(
     )
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(smallest, "root").select("fp", "component_id")
-    return marked.join(groups, "fp").select(
+    return marked.join(groups, "fp")
+
+
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int, max_bits: int, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``,
+    the smallest id reachable over links of at most ``max_bits`` differing bits."""
+    return _grouped(docs, shingle_words, max_bits, id_col, text_col).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -203,7 +212,9 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int, max_bits: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The documents with one row per group: that with the smallest id. Null ids stay."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
-    others = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)), "near-duplicates")
-    return docs.join(others, id_col, "left_anti")
+    """The documents with one id per group, the smallest. Null ids stay, and rows of one group
+    that share the smallest id all stay. Rows that share an id but not a text are judged apart."""
+    groups = _grouped(docs, shingle_words, max_bits, id_col, text_col)
+    others = stored(groups.where("doc_id <> component_id").select("doc_id", "text_hash"), "near-duplicates")
+    same = (docs[id_col] == others["doc_id"]) & (F.xxhash64(docs[text_col]) == others["text_hash"])
+    return docs.join(others, same, "left_anti")
