@@ -127,8 +127,8 @@ def test_chargeback_model_learns_a_signal(spark):
         cb = rnd.random() < (0.7 if cat == "risky" else 0.05)
         data.append((0, i, f"u{i % 50}", "digital", "chargeback" if cb else "purchase", cat, rnd.randint(1, 1000), T0))
     df = spark.createDataFrame(data, SCHEMA)
-    scored, auc = models.chargeback_risk_model(df, features=1 << 10)
-    assert auc > 0.8
+    scored = models.chargeback_risk_model(df, features=1 << 10)
+    assert models.area_under_roc(scored) > 0.8
     probs = [r["chargeback_probability"] for r in scored.collect()]
     assert probs and all(0.0 <= p <= 1.0 for p in probs)
 
@@ -142,6 +142,15 @@ def test_spend_clusters_assign_every_user(spark, typed, rows):
     assert all(0 <= r["cluster"] < 3 for r in got)
 
 
+def test_spend_clusters_take_any_number_of_categories(spark):
+    # made-up users who spend on two of 600 categories each, three to one, or on unlisted ones
+    data = [(0, 2 * i + j, f"u{i}", "digital", "purchase", f"c{(i + j) % 600}", 30 - 20 * j, T0) for i in range(600) for j in (0, 1)]
+    data += [(1, 0, "stranger", "digital", "purchase", None, 5, T0), (1, 1, "stranger", "digital", "purchase", "c0", 4, T0)]
+    cats = spark.createDataFrame([(f"c{i}",) for i in range(600)] + [(None,)], "category string")
+    got = {r["user"]: (r["totalAmount"], r["top_category"], r["top_share"]) for r in models.user_spend_clusters(spark.createDataFrame(data, SCHEMA), cats).collect()}
+    assert got == {**{f"u{i}": (40, f"c{i}", 0.75) for i in range(600)}, "stranger": (9, "other", 5 / 9)}
+
+
 def test_totals_upsert_is_idempotent(spark, typed, scratch):
     from txn_analytics.operators.summaries import group_summary
 
@@ -210,7 +219,6 @@ def test_models_on_degenerate_input(spark, typed):
     assert models.user_spend_clusters(typed.where("false"), cats).count() == 0
     one = models.user_spend_clusters(typed.where("user = 'hot'"), cats).collect()
     assert len(one) == 1 and one[0]["cluster"] == 0
-    scored, auc = models.chargeback_risk_model(typed.where("false"))
-    assert scored.count() == 0 and auc != auc
-    scored, auc = models.chargeback_risk_model(typed.where("eventType = 'purchase'"))
-    assert auc != auc and {r["chargeback_probability"] for r in scored.collect()} <= {0.0}
+    assert models.chargeback_risk_model(typed.where("false")).count() == 0
+    scored = models.chargeback_risk_model(typed.where("eventType = 'purchase'"))
+    assert {r["chargeback_probability"] for r in scored.collect()} <= {0.0}

@@ -95,6 +95,9 @@ def test_kafka_options():
     assert opts["kafka.bootstrap.servers"] == "b1:9092,b2:9092"
     assert opts["kafka.acks"] == "all" and opts["kafka.retries"] == "3"
     assert opts["kafka.retry.backoff.ms"] == "100" and opts["kafka.retry.backoff.max.ms"] == "800"
+    assert opts["kafka.enable.idempotence"] == "true"
+    weak = topic_sink.kafka_producer_options("b1:9092", acks="1", retries=5)
+    assert weak["kafka.acks"] == "1" and weak["kafka.retries"] == "5" and weak["kafka.enable.idempotence"] == "false"
     with pytest.raises(ValueError):
         topic_sink.kafka_producer_options(" , ")
     from txn_analytics.sources.topic import TopicSource

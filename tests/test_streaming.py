@@ -231,9 +231,11 @@ def test_producer_settings_types(tmp_path):
     from txn_analytics.plans.producer_jobs import ProducerSettings
 
     conf = tmp_path / "app.ini"
-    conf.write_text("[producer]\ninterval_seconds = 2.5\nrows_per_batch = 4\n")
+    conf.write_text("[producer]\ninterval_seconds = 2.5\nrows_per_batch = 4\nretries = 7\n")
     s = ProducerSettings.load(str(conf), environ={"TXN_PRODUCER_PARTITIONS": "3"})
     assert s.interval_seconds == 2.5 and s.rows_per_batch == 4 and s.partitions == 3
+    assert s.retries == 7 and s.acks == "all"
+    assert ProducerSettings().rows_per_batch == 1  # one record per interval
 
 
 def test_group_totals_upserted_once_per_batch(spark, scratch):

@@ -18,8 +18,8 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import FeatureHasher, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,31 +87,53 @@ def daily_revenue_trend(
     )
 
 
-# Most dictionary categories used as clustering features (one column each).
-MAX_FEATURE_CATEGORIES = 500
+# Length of the vectors that hold a user's shares; categories are hashed to a place in them.
+SHARE_FEATURES = 1024
 
 CLUSTER_SCHEMA = "user string, cluster int, totalAmount bigint, top_category string, top_share double"
 
 
-def spend_shares(typed: DataFrame, categories: list[str]) -> DataFrame:
-    """Per user: accepted revenue and the share of it in each listed category, plus
-    ``share_other`` for every other category (NULL included). One conditional aggregate."""
+def spend_shares(typed: DataFrame, categories: DataFrame, features: int = SHARE_FEATURES) -> DataFrame:
+    """Per user: accepted revenue, the category with the largest share of it, that share, and
+    all shares as a vector. Categories that are not listed count as ``other``, NULL included.
+
+    Rows are summed per user and category first, so a busy user is combined before the shuffle
+    and any number of categories will do.
+    """
     require_columns(typed, "user", "category", "amount")
-    amt = F.col("amount").cast("double")
-    cat = F.col("category")
-    known = F.coalesce(cat.isin(*categories), F.lit(False))
-    sums = [F.sum(F.when(cat == c, amt).otherwise(0.0)).alias(f"s_{i}") for i, c in enumerate(categories)]
-    per_user = (
+    listed = categories.select("category", F.lit(True).alias("listed")).where(F.col("category").isNotNull()).distinct()
+    sums = (
         filter_accepted(typed)
         .where(F.col("user").isNotNull())
-        .groupBy("user")
-        .agg(F.sum(amt).alias("total"), *sums, F.sum(F.when(~known, amt).otherwise(0.0)).alias("s_other"))
+        .groupBy("user", "category")
+        .agg(F.sum(F.col("amount").cast("double")).alias("amount"))
+        .join(listed, ["category"], "left")
+        .groupBy("user", F.when(F.col("listed"), F.col("category")).otherwise("other").alias("category"))
+        .agg(F.sum("amount").alias("amount"))
+    )
+    place = F.pmod(F.xxhash64("category"), F.lit(features)).cast("int")
+    places = sums.groupBy("user", place.alias("place")).agg(
+        F.sum("amount").alias("amount"), F.max(F.struct("amount", "category")).alias("top")
     )
-    shares = [(F.col(f"s_{i}") / F.col("total")).alias(f"share_{i}") for i in range(len(categories))]
-    return per_user.select(
-        "user", F.col("total").cast("long").alias("totalAmount"), *shares,
-        (F.col("s_other") / F.col("total")).alias("share_other"),
+    per_user = places.groupBy("user").agg(
+        F.sum("amount").alias("total"),
+        F.max("top").alias("top"),
+        F.map_from_entries(F.collect_list(F.struct("place", "amount"))).alias("amounts"),
+    )
+    shares = F.transform(
+        F.sequence(F.lit(0), F.lit(features - 1)),
+        lambda i: F.coalesce(F.try_element_at("amounts", i), F.lit(0.0)) / F.col("total"),
+    )
+    rows = per_user.select(
+        "user",
+        F.col("total").cast("long").alias("totalAmount"),
+        F.col("top.category").alias("top_category"),
+        (F.col("top.amount") / F.col("total")).alias("top_share"),
+        array_to_vector(shares).alias("shares"),
     )
+    # The assembler stores the mostly empty vectors sparsely; the hint spares it a look at the rows.
+    sized = VectorSizeHint(inputCol="shares", size=features, handleInvalid="optimistic").transform(rows)
+    return VectorAssembler(inputCols=["shares"], outputCol="features").transform(sized).drop("shares")
 
 
 def user_spend_clusters(
@@ -120,17 +142,9 @@ def user_spend_clusters(
     """Spending profiles: users clustered by k-means on their category shares.
 
     Returns per user the cluster, total accepted revenue and the category with the largest
-    share. The category list comes from the category dictionary (a bounded lookup).
+    share, among those of the category dictionary and ``other``.
     """
-    listed = categories.select("category").distinct().limit(MAX_FEATURE_CATEGORIES + 1).collect()
-    if len(listed) > MAX_FEATURE_CATEGORIES:
-        raise ValueError(f"more than {MAX_FEATURE_CATEGORIES} categories to use as features")
-    names = sorted(r["category"] for r in listed)
-    shares = spend_shares(typed, names)
-    cols = [f"share_{i}" for i in range(len(names))] + ["share_other"]
-    features = VectorAssembler(inputCols=cols, outputCol="features").transform(shares).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    features = spend_shares(typed, categories).persist(StorageLevel.MEMORY_AND_DISK)
     users = features.count()
     if users == 0:
         return features.sparkSession.createDataFrame([], CLUSTER_SCHEMA)
@@ -140,16 +154,7 @@ def user_spend_clusters(
     else:
         model = KMeans(k=max(2, min(k, users)), seed=seed, featuresCol="features", predictionCol="cluster")
         clustered = model.fit(features).transform(features)
-    labels = F.array(*[F.lit(n) for n in names], F.lit("other"))
-    weights = F.array(*[F.col(c) for c in cols])
-    top = F.array_max(F.arrays_zip(weights.alias("w"), labels.alias("c")))
-    return clustered.select(
-        "user",
-        F.col("cluster").cast("int").alias("cluster"),
-        "totalAmount",
-        top["c"].alias("top_category"),
-        top["w"].alias("top_share"),
-    )
+    return clustered.select("user", F.col("cluster").cast("int").alias("cluster"), "totalAmount", "top_category", "top_share")
 
 
 def _holdout(cols: list[str], test_share: float) -> Column:
@@ -159,12 +164,12 @@ def _holdout(cols: list[str], test_share: float) -> Column:
 
 def chargeback_risk_model(
     typed: DataFrame, test_share: float = 0.2, features: int = 1 << 18
-) -> tuple[DataFrame, float]:
+) -> DataFrame:
     """Train logistic regression on hashed user, product type and category plus the log
     amount, and score held-out rows.
 
-    Returns the scored held-out rows (``chargeback_probability``) and their area under the
-    ROC curve. Hashing keeps the feature space fixed however many users there are.
+    Returns the held-out rows with ``chargeback_probability``; :func:`area_under_roc` rates
+    them. Hashing keeps the feature space fixed however many users there are.
     """
     require_columns(typed, "partition", "offset", "user", "productType", "category", "amount", "eventType")
     rows = (
@@ -194,17 +199,14 @@ def chargeback_risk_model(
     if stats["n"] == 0 or stats["rate"] in (0.0, 1.0):
         # Nothing to learn from: every held-out row gets the training base rate.
         rate = float(stats["rate"] or 0.0)
-        out = held.select(
+        return held.select(
             "partition", "offset", "user", "productType", "category", "amount",
             F.col("label").cast("int").alias("is_chargeback"),
             F.lit(rate).alias("chargeback_probability"),
         )
-        return out, float("nan")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
     model = Pipeline(stages=[hasher, lr]).fit(train)
-    scored = model.transform(held)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
-    out = scored.select(
+    return model.transform(held).select(
         "partition",
         "offset",
         "user",
@@ -214,5 +216,10 @@ def chargeback_risk_model(
         F.col("label").cast("int").alias("is_chargeback"),
         vector_to_array("probability")[1].alias("chargeback_probability"),
     )
-    return out, auc
+
+
+def area_under_roc(scored: DataFrame) -> float:
+    """How well the scores of :func:`chargeback_risk_model` rank chargebacks above other rows."""
+    labelled = scored.select(F.col("is_chargeback").cast("double").alias("label"), "chargeback_probability")
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="chargeback_probability").evaluate(labelled)
 

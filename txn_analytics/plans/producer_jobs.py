@@ -85,7 +85,9 @@ class ProducerSettings:
     topic: str = "transactions"
     partitions: int = topic_sink_ops.DEFAULT_PARTITIONS
     interval_seconds: float = generator.DEFAULT_INTERVAL_SECONDS
-    rows_per_batch: int = 6
+    rows_per_batch: int = 1
+    acks: str = topic_sink_ops.ACKS
+    retries: int = topic_sink_ops.RETRIES
     seed: int = SEED
 
     @classmethod
@@ -98,7 +100,9 @@ def publish_batch(df: DataFrame, settings: ProducerSettings) -> None:
     sent = df.withColumn("timestamp", F.current_timestamp())
     records = topic_sink_ops.topic_records(sent, settings.topic, settings.partitions)
     if settings.bootstrap_servers:
-        topic_sink_ops.publish_kafka(records, settings.bootstrap_servers, settings.topic)
+        topic_sink_ops.publish_kafka(
+            records, settings.bootstrap_servers, settings.topic, settings.acks, settings.retries
+        )
     else:
         topic_sink_ops.append_envelopes(records, settings.output_path, _next_offsets(df.sparkSession, settings.output_path))
 

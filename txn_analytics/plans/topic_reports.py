@@ -307,8 +307,7 @@ def user_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chargeback_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out transactions scored by a chargeback model trained on the rest."""
-    scored, _auc = models.chargeback_risk_model(typed(spark, data_dir))
-    return scored
+    return models.chargeback_risk_model(typed(spark, data_dir))
 
 
 def net_revenue_by_user(spark: SparkSession, data_dir: str) -> DataFrame:

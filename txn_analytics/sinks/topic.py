@@ -1,8 +1,8 @@
 """Publishing transactions to the topic.
 
 Records are keyed by user with the JSON payload as value, so all records of a user share a
-topic partition and stay in order. With Kafka the writer asks for acknowledgement by all
-in-sync replicas and retries a failed send up to 3 times with backoff from 100 ms,
+topic partition and stay in order. With Kafka the writer by default asks for acknowledgement
+by all in-sync replicas and retries a failed send up to 3 times with backoff from 100 ms,
 doubling; Spark retries a failed task on top, so a record may be published more than
 once after a failure but is never skipped.
 
@@ -20,23 +20,27 @@ from txn_analytics.operators.ordering import with_dense_index
 from txn_analytics.schema import DEFAULT_TOPIC, ENVELOPE_SCHEMA
 
 DEFAULT_PARTITIONS = 12
+ACKS = "all"
 RETRIES = 3
 RETRY_BACKOFF_MS = 100
 
 
-def kafka_producer_options(bootstrap_servers: str, topic: str = DEFAULT_TOPIC) -> dict[str, str]:
-    """Options of Spark's Kafka sink: all-replica acks, 3 retries, backoff 100 ms doubling."""
+def kafka_producer_options(
+    bootstrap_servers: str, topic: str = DEFAULT_TOPIC, acks: str = ACKS, retries: int = RETRIES
+) -> dict[str, str]:
+    """Options of Spark's Kafka sink. Retries back off from 100 ms, doubling, and repeat no record
+    on the broker if ``acks`` and ``retries`` allow for that (all replicas, at least one)."""
     servers = ",".join(s.strip() for s in bootstrap_servers.split(",") if s.strip())
     if not servers:
         raise ValueError("bootstrap_servers lists no server")
     return {
         "kafka.bootstrap.servers": servers,
         "topic": topic,
-        "kafka.acks": "all",
-        "kafka.retries": str(RETRIES),
+        "kafka.acks": acks,
+        "kafka.retries": str(retries),
         "kafka.retry.backoff.ms": str(RETRY_BACKOFF_MS),
-        "kafka.retry.backoff.max.ms": str(RETRY_BACKOFF_MS * 2**RETRIES),
-        "kafka.enable.idempotence": "true",
+        "kafka.retry.backoff.max.ms": str(RETRY_BACKOFF_MS * 2**retries),
+        "kafka.enable.idempotence": str(acks in ("all", "-1") and retries > 0).lower(),
     }
 
 
@@ -77,8 +81,10 @@ def append_envelopes(records: DataFrame, path: str, start_offsets: DataFrame | N
     out.select(*ENVELOPE_SCHEMA.fieldNames()).write.mode("append").parquet(path)
 
 
-def publish_kafka(records: DataFrame, bootstrap_servers: str, topic: str = DEFAULT_TOPIC) -> None:
+def publish_kafka(
+    records: DataFrame, bootstrap_servers: str, topic: str = DEFAULT_TOPIC, acks: str = ACKS, retries: int = RETRIES
+) -> None:
     """Write ``key``/``value`` records to a Kafka topic."""
     records.select("key", "value").write.format("kafka").options(
-        **kafka_producer_options(bootstrap_servers, topic)
+        **kafka_producer_options(bootstrap_servers, topic, acks, retries)
     ).save()
