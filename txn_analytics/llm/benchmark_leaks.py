@@ -102,8 +102,8 @@ class LeakFinder:
                 begin = end + 1 - size - at
                 span = [max(0, begin - budget), begin + len(item) + budget]
                 known = spans.setdefault(n, [])
-                if known and span[0] <= known[-1][0] + budget:  # the same passage again
-                    known[-1][1] = max(known[-1][1], span[1])
+                if known and abs(span[0] - known[-1][0]) <= budget:  # the same passage again
+                    known[-1] = [min(known[-1][0], span[0]), max(known[-1][1], span[1])]
                 else:
                     known.append(span)
         result = {}
