@@ -129,9 +129,12 @@ def payload_json() -> Column:
     )
 
 
-def encode_records(typed: DataFrame) -> DataFrame:
-    """Typed transactions to topic records: ``key`` = user and ``value`` = JSON, as UTF-8 bytes."""
-    require_columns(typed, *TRANSACTION_FIELDS)
+def encode_records(typed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed transactions to topic records: ``key`` = user and ``value`` = JSON, as UTF-8 bytes.
+
+    ``keep`` names further columns to carry along.
+    """
+    require_columns(typed, *TRANSACTION_FIELDS, *keep)
     return typed.select(
-        F.col("user").cast("binary").alias("key"), payload_json().cast("binary").alias("value")
+        *keep, F.col("user").cast("binary").alias("key"), payload_json().cast("binary").alias("value")
     )

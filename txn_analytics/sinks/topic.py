@@ -12,6 +12,8 @@ of its key and offsets numbered on from the partition's current end.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +56,13 @@ def topic_records(
     topic: str = DEFAULT_TOPIC,
     partitions: int = DEFAULT_PARTITIONS,
     record_time: Column | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Typed transactions as keyed topic records: key, value, topic, partition, timestamp."""
-    records = encode_records(typed)
+    """Typed transactions as keyed topic records: key, value, topic, partition, timestamp, and
+    the columns named in ``keep``."""
+    records = encode_records(typed, keep)
     return records.select(
+        *keep,
         "key",
         "value",
         F.lit(topic).alias("topic"),
