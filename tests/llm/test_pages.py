@@ -52,3 +52,28 @@ def test_branches_that_repeat_on_a_host_are_removed(spark):
     got = {r["page_id"]: r["main_text"] for r in main_texts(pages).collect()}
     assert got == {**{i: f"Story {i} of many" for i in range(12)}, 99: "Same slogan everywhere", 100: ""}
     assert main_texts(pages.limit(0)).count() == 0
+
+
+def test_names_around_and_inside_an_article_do_not_remove_it():
+    story = "<h1>Title</h1><p>A long story about nothing at all</p>"
+    text = "Title A long story about nothing at all"
+    for page in (
+        f'<div class="content-sidebar-wrap"><main>{story}</main><div class="sidebar">Buy</div></div>',
+        f"<body><form id=search><nav>Menu</nav><article>{story}</article></form>",
+        f'<form><div class="social-page"><div>{story}</div></div><div class="share">Share</div></form>',
+        '<article><div class="post-header"><h1>Title</h1></div><p>A long story about nothing at all</p></article>',
+        f'<article>{story}</article><div id="comments"><article class="comment">First!</article></div>',
+    ):
+        assert read_page(page)[0] == text, page
+
+
+def test_entropy_decides_inside_an_article(spark):
+    def page(i):
+        return (
+            f'<article><div class="notice">Part {i} begins</div><p>Story {i} of many, told at length</p>'
+            f"<div class=end>Thanks for reading</div></article><footer>Page {i}</footer>"
+        )
+
+    pages = spark.createDataFrame([(f"http://h.org/{i}", page(i)) for i in range(12)], "url string, html string")
+    got = {r["main_text"] for r in main_texts(pages).collect()}
+    assert got == {f"Part {i} begins Story {i} of many, told at length" for i in range(12)}

@@ -5,9 +5,11 @@ share a path of tags and class names. A node matters if it varies between pages,
 laid out (the elements below it) or in what it says (the text below it); both are measured by
 entropy over the host's distinct pages. Branches of low importance are removed from each page.
 
-Some elements say what they are: navigation, footers, adverts, forms, comments and the like
-are always removed, and an ``article`` or ``main`` is never removed as a whole. The entropy
-decides about all other branches, on hosts with enough pages to tell.
+Tags and names such as ``nav`` or ``sidebar`` are a first guess that an element is not main text.
+An element that holds an ``article`` or ``main`` or, on pages without these, most of the varying
+text is never removed, whatever its name; its parts are judged one by one. Inside an ``article`` or ``main`` a
+named element also stays if its text varies on the host. The entropy decides about all elements
+without such a name, on hosts with enough pages to tell.
 
 Null and empty pages give an empty text. Markup need not be well formed.
 """
@@ -50,18 +52,20 @@ BOILERPLATE_WORDS = frozenset(
     "footer header masthead contentinfo complementary search comment comments disqus respond reply replies share sharing "
     "social related recommended widget pagination pager toolbar skip".split()
 )
+HEADER_WORDS = frozenset(("header", "masthead"))  # inside an article they name its own heading
 CONTENT_TAGS = frozenset(("article", "main"))
+ASIDE_WORDS = frozenset("comment comments reply replies related recommended".split())  # articles that are not the page's own
 # Elements that end an open element of the same group.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-_KEPT, _OPEN, _DROPPED = 1, 0, -1
 
 
 class _Element:
-    __slots__ = ("content", "layout", "role", "style", "tag")
+    __slots__ = ("content", "dropped", "holds_content", "inside", "layout", "named", "style", "tag", "up", "varying")
 
-    def __init__(self, tag: str, style: int, role: int):
-        self.tag, self.style, self.role = tag, style, role
-        self.layout = self.content = 0
+    def __init__(self, tag: str, style: int, up: _Element | None, inside: bool, named: bool):
+        self.tag, self.style, self.up, self.inside, self.named = tag, style, up, inside, named
+        self.layout = self.content = self.varying = 0
+        self.holds_content = self.dropped = False
 
 
 def _style(tag: str, attributes: str) -> tuple[int, set[str]]:
@@ -72,20 +76,38 @@ def _style(tag: str, attributes: str) -> tuple[int, set[str]]:
     return crc32(" ".join([tag, *sorted(names)]).encode()), names
 
 
-def _role(tag: str, names: set[str], above: int) -> int:
-    if above == _DROPPED or tag in BOILERPLATE_TAGS or (tag == "header" and above != _KEPT):
-        return _DROPPED
-    if tag in CONTENT_TAGS:
-        return _KEPT
-    return _DROPPED if names & BOILERPLATE_WORDS and tag not in ("body", "html") else above
-
-
-def read_page(page: str | None, removed: frozenset[int] = frozenset()) -> tuple[str, dict[int, list[int]]]:
-    """The page's text without boilerplate and without the styles in ``removed``, and for each
-    style its layout and content below it as hashes."""
+def _is_named(tag: str, names: set[str], inside: bool) -> bool:
+    """Whether tag or names suggest boilerplate; ``inside`` an article or main, headers do not."""
+    if tag in BOILERPLATE_TAGS or (tag == "header" and not inside):
+        return True
+    words = BOILERPLATE_WORDS - HEADER_WORDS if inside else BOILERPLATE_WORDS
+    return tag not in ("body", "html", "header") and not names.isdisjoint(words)
+
+
+def _judge(elements: list[_Element], removed: frozenset[int], varied: frozenset[int]) -> None:
+    """Mark the elements to drop; ``elements`` lists each one after its parent, the root first."""
+    for e in reversed(elements[1:]):
+        e.up.varying += e.varying
+        e.up.holds_content |= e.holds_content
+    page = elements[0]
+    for e in elements[1:]:
+        # Beside a short article, a footer can hold most of the text and is still a footer.
+        is_most = 2 * e.varying > page.varying and (e.inside or not e.named or not page.holds_content)
+        if e.up.dropped:
+            e.dropped = True
+        elif not e.holds_content and not is_most:
+            e.dropped = not (e.inside and e.style in varied) if e.named else e.style in removed
+
+
+def read_page(
+    page: str | None, removed: frozenset[int] = frozenset(), varied: frozenset[int] = frozenset()
+) -> tuple[str, dict[int, list[int]]]:
+    """The page's main text, and for each style its layout and content below it as hashes and
+    whether its name suggests boilerplate. The host's pages repeat the styles in ``removed``;
+    those in ``varied`` have such a name, but differ between pages."""
     page = page or ""
-    root = _Element("", 0, _OPEN)
-    stack, out, styles = [root], [], {}
+    root = _Element("", 0, None, False, False)
+    stack, elements, out, styles = [root], [root], [], {}
     at, skip_to = 0, ""
 
     def close() -> None:
@@ -93,17 +115,18 @@ def read_page(page: str | None, removed: frozenset[int] = frozenset()) -> tuple[
         up = stack[-1]
         up.layout = (up.layout * 31 + done.layout * 7 + done.style) & 0xFFFFFFFF
         up.content = (up.content * 31 + done.content) & 0xFFFFFFFF
-        seen = styles.setdefault(done.style, [0, 0])
+        seen = styles.setdefault(done.style, [0, 0, done.named])
         seen[0] = (seen[0] * 31 + done.layout) & 0xFFFFFFFF
         seen[1] = (seen[1] * 31 + done.content) & 0xFFFFFFFF
-        out.append(" ")
+        out.append((root, " "))
 
     def say(text: str) -> None:
         top = stack[-1]
         if text and not text.isspace():
             top.content = (top.content * 31 + crc32(text.encode())) & 0xFFFFFFFF
-        if top.role != _DROPPED:
-            out.append(html.unescape(text) if "&" in text else text)
+            if top.style not in removed:
+                top.varying += len(text)
+        out.append((top, text))
 
     while at < len(page):
         if skip_to:  # the content of a script and its like is not markup
@@ -120,7 +143,7 @@ def read_page(page: str | None, removed: frozenset[int] = frozenset()) -> tuple[
         if not tag:
             continue
         if tag in VOID:
-            out.append(" ")
+            out.append((root, " "))
         elif match[1] or match[4]:
             if tag not in INLINE and any(e.tag == tag for e in stack):
                 while stack[-1].tag != tag:
@@ -135,15 +158,19 @@ def read_page(page: str | None, removed: frozenset[int] = frozenset()) -> tuple[
             own, names = _style(tag, match[3] or match[6] or "")
             up = stack[-1]
             style = (up.style * 1_000_003 + own) & 0x7FFFFFFFFFFFFFFF
-            role = _role(tag, names, up.role)
-            if role == _OPEN and style in removed:
-                role = _DROPPED
-            out.append(" ")
-            stack.append(_Element(tag, style, role))
+            inside = up.inside or up.tag in CONTENT_TAGS
+            own_content = tag in CONTENT_TAGS and names.isdisjoint(ASIDE_WORDS)
+            element = _Element(tag, style, up, inside, tag not in CONTENT_TAGS and _is_named(tag, names, inside))
+            element.holds_content = own_content
+            out.append((root, " "))
+            stack.append(element)
+            elements.append(element)
     while len(stack) > 1:
         close()
-    styles[0] = [root.layout, root.content]
-    return " ".join("".join(out).split()), styles
+    styles[0] = [root.layout, root.content, False]
+    _judge(elements, removed, varied)
+    kept = "".join([html.unescape(text) if "&" in text else text for element, text in out if not element.dropped])
+    return " ".join(kept.split()), styles
 
 
 def _page_styles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,42 +179,43 @@ def _page_styles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             styles = read_page(page)[1]
             whole = styles.pop(0)[1]
-            rows += [(host, style, layout, content, whole) for style, (layout, content) in styles.items()]
-        columns = list(zip(*rows)) if rows else [[]] * 5
+            rows += [(host, named, style, layout, content, whole) for style, (layout, content, named) in styles.items()]
+        columns = list(zip(*rows)) if rows else [[]] * 6
         yield pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])],
-            ["host", "style", "layout", "content", "page"],
+            [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.bool_()), *(pa.array(c, pa.int64()) for c in columns[2:])],
+            ["host", "named", "style", "layout", "content", "page"],
         )
 
 
 def style_importance(pages: DataFrame) -> DataFrame:
-    """``(host, style, pages, importance)`` from ``pages (host, html)``.
+    """``(host, style, named, pages, importance)`` from ``pages (host, html)``.
 
     Importance is the larger of the entropies of layout and content over the host's distinct
     pages, as a share of the greatest possible; copies of a page count once.
     """
     seen = pages.select("host", "html").mapInArrow(
-        _page_styles, "host string, style long, layout long, content long, page long"
+        _page_styles, "host string, named boolean, style long, layout long, content long, page long"
     )
     distinct = seen.distinct()
 
     def entropy(of: str) -> DataFrame:
-        counts = distinct.groupBy("host", "style", of).agg(F.count(F.lit(1)).alias("c"))
+        counts = distinct.groupBy("host", "style", "named", of).agg(F.count(F.lit(1)).alias("c"))
         n = F.sum("c")
         share = (F.log(n) - F.sum(F.col("c") * F.log("c")) / n) / F.log(F.greatest(n, F.lit(2)))
-        return counts.groupBy("host", "style").agg(n.alias("pages"), share.alias(of))
+        return counts.groupBy("host", "style", "named").agg(n.alias("pages"), share.alias(of))
 
     return (
         entropy("layout")
-        .join(entropy("content").drop("pages"), ["host", "style"])
-        .select("host", "style", "pages", F.greatest("layout", "content").alias("importance"))
+        .join(entropy("content").drop("pages", "named"), ["host", "style"])
+        .select("host", "style", "named", "pages", F.greatest("layout", "content").alias("importance"))
     )
 
 
 @F.arrow_udf(T.StringType())
-def _main_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for pages, removed in batches:
-        texts = [read_page(p, frozenset(r or ()))[0] for p, r in zip(pages.to_pylist(), removed.to_pylist())]
+def _main_text(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for batch in batches:
+        rows = zip(*(column.to_pylist() for column in batch))
+        texts = [read_page(page, frozenset(removed or ()), frozenset(varied or ()))[0] for page, removed, varied in rows]
         yield pa.array(texts, pa.string())
 
 
@@ -201,12 +229,19 @@ def main_texts(
     """The pages' columns with ``main_text`` added (replaced, if there is one)."""
     host = url_host(F.col(url_col))
     trees = style_importance(pages.select(host.alias("host"), F.col(html_col).alias("html")))
-    dull = trees.where((F.col("pages") >= min_pages) & (F.col("importance") < min_importance))
-    removed = stored(dull.groupBy(F.col("host").alias("_host")).agg(F.collect_list("style").alias("_removed")), "style-trees")
+    dull = F.col("importance") < min_importance
+    known = trees.where((F.col("pages") >= min_pages) & (dull | F.col("named")))
+    judged = stored(
+        known.groupBy(F.col("host").alias("_host")).agg(
+            F.collect_list(F.when(dull, F.col("style"))).alias("_removed"),
+            F.collect_list(F.when(~dull, F.col("style"))).alias("_varied"),
+        ),
+        "style-trees",
+    )
     return (
         pages.drop("main_text")
         .withColumn("_own_host", host)
-        .join(removed, F.col("_own_host") == F.col("_host"), "left")
-        .withColumn("main_text", _main_text(html_col, "_removed"))
-        .drop("_own_host", "_host", "_removed")
+        .join(judged, F.col("_own_host") == F.col("_host"), "left")
+        .withColumn("main_text", _main_text(html_col, "_removed", "_varied"))
+        .drop("_own_host", "_host", "_removed", "_varied")
     )
