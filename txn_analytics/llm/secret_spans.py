@@ -2,7 +2,8 @@
 
 Three known forms are found by pattern: values assigned to names such as ``password``, cloud
 access keys, and long lower-case hexadecimal numbers. Beyond these, every long unbroken token
-is tested for randomness in the encoding it seems to use (hexadecimal, base 32, or base 64):
+is tested for randomness in the encoding it seems to use (hexadecimal, base 32 or 36 in either
+case, base 62, or base 64):
 a chi-squared test of how evenly the alphabet is used, a runs test of the symbols' upper and
 lower half, and a test of serial correlation. The three p-values are combined by Fisher's
 method. Declaring a token ordinary text is the discovery here; the Benjamini-Hochberg rule,
@@ -34,6 +35,8 @@ TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "base62": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 LENGTH_BANDS = (20, 24, 32, 48, 64, 128)  # least lengths
@@ -77,12 +80,18 @@ def _above(z: Column) -> Column:
 
 def randomness(token: Column) -> Column:
     """Fisher's combined p-value of the test battery: small for ordinary text."""
+    # Lower-case letters alone are how words are written; random base 32 or 36 rarely lacks a digit.
     encoding = (
         F.when(token.rlike("^[0-9a-fA-F]+$"), F.lit(ALPHABETS["hex"]))
-        .when(token.rlike("^[A-Z2-7]+$"), F.lit(ALPHABETS["base32"]))
+        .when(token.rlike("^([A-Z2-7]+|(?=[a-z]*[2-7])[a-z2-7]+)$"), F.lit(ALPHABETS["base32"]))
+        .when(token.rlike("^([A-Z0-9]+|(?=[a-z]*[0-9])[a-z0-9]+)$"), F.lit(ALPHABETS["base36"]))
+        .when(token.rlike("^[A-Za-z0-9]+$"), F.lit(ALPHABETS["base62"]))
         .otherwise(F.lit(ALPHABETS["base64"]))
     )
-    written = F.when(F.length(encoding) == 16, F.lower(token)).otherwise(F.translate(token, "-_", "+/"))
+    size = F.length(encoding)
+    written = (
+        F.when(size == 16, F.lower(token)).when(size <= 36, F.upper(token)).otherwise(F.translate(token, "-_", "+/"))
+    )
 
     def battery(x: Column) -> Column:
         text, alphabet = x["text"], x["alphabet"]
