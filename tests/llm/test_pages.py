@@ -32,6 +32,16 @@ def test_rules_and_templates(spark):
     assert judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_a_small_blocked_section_does_not_block_its_siblings(spark):
+    urls = [f"http://example.com/main/{i}" for i in range(140)] + [f"http://example.com/de/{i}" for i in range(8)]
+    urls += [f"http://example.com/section{i % 26}/{i}" for i in range(52)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = judge_urls(pages, [Rule("block", "example.com/de/")]).collect()
+    assert {r["path"] for r in judged if r["verdict"] == "block"} == {f"/de/{i}" for i in range(8)}
+    templates = {r["path"].split("/")[1]: r["template"].split("/")[1] for r in judged}
+    assert templates["de"] == "de" and templates["section1"] == "*"
+
+
 def test_main_text_without_boilerplate():
     page = """<!DOCTYPE html><head><title>T</title><script>var a="</p><p>no</p>";</script></head><body>
     <nav><a href="/">Menu</a></nav><div class="cookie-notice">Accept</div>

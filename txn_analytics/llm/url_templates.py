@@ -5,13 +5,15 @@ the rule's path; the longest rule that fits decides. The URLs that rules decide
 labelled examples for the rest.
 
 Each host's paths form a tree of segments. Level by level, segments that hold too small a
-share of their parent's pages become the wildcard ``*``, and literal branches whose labels
+share of their parent's pages become the wildcard ``*``, unless their labels differ from those of
+the other small ones; such a segment is a branch of its own. Large branches whose labels
 and share of end points are statistically alike are merged into one. A template is blocked
-if its purity, the share of blocked among its labelled pages smoothed towards one half, is
-high enough; a template without labelled pages is never blocked.
+if its purity is high enough: the share of blocked among its labelled pages, smoothed towards
+one half by a few pages more and by its pages without a label. A template without labelled
+pages is never blocked.
 
 The tree is built by grouped aggregations over distinct paths; a parent keeps at most
-``1 / min_share`` literal branches. Segments beyond ``max_depth`` count as one.
+``1 / min_share`` large branches. Segments beyond ``max_depth`` count as one.
 
 A null URL or one without ``://`` has an empty host and path, which fit no rule.
 """
@@ -92,6 +94,14 @@ def path_templates(paths: DataFrame, max_depth: int = 8, min_share: float = 0.05
             .withColumn("literal", F.col("n") >= F.greatest(F.lit(min_pages), min_share * F.col("parent_n")))
             .withColumn("labelled", F.col("allowed") + F.col("blocked"))
         )
+        small = judged.where(~F.col("literal"))
+        rest = small.groupBy("host", "template").agg(
+            *[(F.sum(of) / F.sum("n")).alias(f"rest_{of}") for of in ("allowed", "blocked")]
+        )
+        own = small.where("labelled > 0").join(rest, ["host", "template"]).where(
+            ~_alike(F.col("allowed") / F.col("n"), F.col("rest_allowed"), F.col("n"))
+            | ~_alike(F.col("blocked") / F.col("n"), F.col("rest_blocked"), F.col("n"))
+        )
         # Branches with and without labels are never merged: nothing says that they are alike.
         family = ["host", "template", "has_labels"]
         literals = judged.where("literal").withColumn("has_labels", F.col("labelled") > 0)
@@ -107,7 +117,7 @@ def path_templates(paths: DataFrame, max_depth: int = 8, min_share: float = 0.05
         merged = alike.where("merges").groupBy(*family).agg(F.array_join(F.array_sort(F.collect_set("segment")), "|").alias("name"))
         names = alike.join(merged, family, "left").select(
             "host", "template", "segment", F.when(F.col("merges"), F.col("name")).otherwise(F.col("segment")).alias("name")
-        )
+        ).unionByName(own.select("host", "template", "segment", F.col("segment").alias("name")))
         tree = stored(
             at.join(names, ["host", "template", "segment"], "left").select(
                 "host",
@@ -145,7 +155,10 @@ def judge_urls(
     )
     templates = path_templates(paths)
     purity = templates.groupBy("host", "template").agg(
-        ((F.sum("blocked") + prior_pages / 2) / (F.sum("allowed") + F.sum("blocked") + prior_pages)).alias("purity")
+        (
+            (F.sum("blocked") + (F.sum(F.col("n") - F.col("allowed") - F.col("blocked")) + prior_pages) / 2)
+            / (F.sum("n") + prior_pages)
+        ).alias("purity")
     )
     learned = templates.join(purity, ["host", "template"]).select("host", "path", "template", "purity")
     by_template = F.when(F.col("purity") >= min_purity, F.lit("block")).otherwise(F.lit("allow"))
