@@ -11,13 +11,17 @@ for each edit) are passed over first.
 The items travel to the tasks in blocks of bounded size, and the documents are read once per
 block; the documents themselves are never shuffled.
 
-Null and empty texts and items match nothing, and neither do items shorter than
-``MIN_ITEM_CHARS``, which ordinary text would contain. Repeated items each match.
+Items shorter than ``SHORT_ITEM_CHARS`` match only word for word and as whole words; in scripts
+written without spaces a word may end anywhere. Ordinary text can contain such an item by
+chance, so documents are dropped for a short item only if few documents contain it.
+
+Null and empty texts and items match nothing. Repeated items each match.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -26,10 +30,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_EDIT_SHARE = 0.08
-MIN_ITEM_CHARS = 40
+SHORT_ITEM_CHARS = 40
+MAX_CHANCE_SHARE = 0.001  # of the documents; short items in more of them are ordinary text
+MAX_CHANCE_DOCS = 5  # which as many documents as this never show
 BLOCK_CHARS = 8_000_000  # items sent to the tasks at once
 
 _WORDS = re.compile(r"[^\W_]+")
+# Thai to Burmese, Khmer, kana, and Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 _LEAKS = "doc_id long, item_id long, edits long"
 
 
@@ -62,6 +70,12 @@ def least_edits(item: str, text: str) -> int:
     return best
 
 
+def _is_border(text: str, at: int) -> bool:
+    """Whether a word may start or end before the character at ``at``."""
+    around = text[max(0, at - 1) : at + 1]
+    return at in (0, len(text)) or " " in around or _UNSPACED.search(around) is not None
+
+
 def trigrams(text: str) -> set[tuple[str, str, str]]:
     return set(zip(text, text[1:], text[2:]))
 
@@ -78,7 +92,9 @@ class LeakFinder:
     def __init__(self, items: list[tuple[int, str]], max_edit_share: float):
         import ahocorasick
 
-        self.items = [(item_id, text, int(len(text) * max_edit_share)) for item_id, text in items]
+        self.items = [
+            (item_id, text, int(len(text) * max_edit_share) if len(text) >= SHORT_ITEM_CHARS else 0) for item_id, text in items
+        ]
         self.trigrams = [trigrams(text) for _, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
@@ -95,18 +111,22 @@ class LeakFinder:
         words = plain(text)
         if not words or not self.items:
             return {}
+        result = {}
         spans: dict[int, list[list[int]]] = {}
         for end, (size, found) in self.pieces.iter(words):
             for n, at in found:
                 _, item, budget = self.items[n]
                 begin = end + 1 - size - at
+                if len(item) < SHORT_ITEM_CHARS:
+                    if n not in result and _is_border(words, begin) and _is_border(words, end + 1):
+                        result[n] = 0
+                    continue
                 span = [max(0, begin - budget), begin + len(item) + budget]
                 known = spans.setdefault(n, [])
                 if known and abs(span[0] - known[-1][0]) <= budget:  # the same passage again
                     known[-1] = [min(known[-1][0], span[0]), max(known[-1][1], span[1])]
                 else:
                     known.append(span)
-        result = {}
         for n, places in spans.items():
             _, item, budget = self.items[n]
             edits = len(item)
@@ -138,11 +158,11 @@ def _find(items: list[tuple[int, str]], max_edit_share: float):
 
 
 def item_blocks(items: DataFrame, id_col: str, text_col: str, block_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """The usable items, normalised, in blocks of bounded size."""
+    """The items that have words, normalised, in blocks of bounded size."""
     block, size = [], 0
     for row in items.select(F.col(id_col).cast("long"), text_col).toLocalIterator():
         text = plain(row[1])
-        if len(text) < MIN_ITEM_CHARS:
+        if not text:
             continue
         if block and size + len(text) > block_chars:
             yield block
@@ -171,6 +191,31 @@ def find_leaks(
     return reduce(DataFrame.unionAll, found)
 
 
+def _count_documents(texts: list[str]):
+    def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = LeakFinder(list(enumerate(texts)), 0.0)
+        counts = Counter()
+        for batch in batches:
+            counts[-1] += batch.num_rows  # all documents
+            for text in batch.column(0).to_pylist():
+                counts.update(finder.leaks(text).keys())
+        yield pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in (counts.keys(), counts.values())], ["n", "docs"])
+
+    return fn
+
+
+def without_ordinary_text(docs: DataFrame, text_col: str, items: list[tuple[int, str]]) -> list[tuple[int, str]]:
+    """``items`` without the short ones that too many documents contain to be leaks."""
+    short = sorted({text for _, text in items if len(text) < SHORT_ITEM_CHARS})
+    if not short:
+        return items
+    rows = docs.select(text_col).mapInArrow(_count_documents(short), "n long, docs long").groupBy("n").agg(F.sum("docs"))
+    counts = dict(rows.collect())  # at most one row per short item
+    most = max(MAX_CHANCE_DOCS, MAX_CHANCE_SHARE * counts.pop(-1, 0))
+    ordinary = {short[n] for n, found in counts.items() if found > most}
+    return [item for item in items if item[1] not in ordinary]
+
+
 def _is_clean(items: list[tuple[int, str]], max_edit_share: float):
     @F.arrow_udf("boolean")
     def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -190,7 +235,8 @@ def drop_leaks(
     item_text_col: str = "text",
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """The documents that contain none of the items."""
+    """The documents that contain none of the items, short items that are ordinary text aside."""
+    clean = docs
     for block in item_blocks(items, item_id_col, item_text_col, block_chars):
-        docs = docs.where(_is_clean(block, max_edit_share)(text_col))
-    return docs
+        clean = clean.where(_is_clean(without_ordinary_text(docs, text_col, block), max_edit_share)(text_col))
+    return clean
