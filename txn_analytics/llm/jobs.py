@@ -20,7 +20,9 @@ from txn_analytics.llm.quality_model import quality_scores, train_on_sample
 from txn_analytics.llm.repeated_passages import repeat_digests
 from txn_analytics.llm.secret_spans import find_secrets, of_kind, span_list
 from txn_analytics.llm.sequence_packing import pack_documents
+from txn_analytics.llm.shingle_groups import similar_document_groups
 from txn_analytics.llm.simhash_groups import near_duplicate_groups
+from txn_analytics.llm.token_alignment import align_tokens
 from txn_analytics.llm.url_templates import Rule, judge_urls
 from txn_analytics.sources.tables import read_table
 
@@ -36,6 +38,8 @@ LEAST_QUALITY = 0.3
 SHINGLE_WORDS = 3
 MAX_FINGERPRINT_BITS = 3
 REPEAT_WINDOW_WORDS = 35
+PAIR_WORDS = 2
+LEAST_SIMILAR_PERCENT = 80
 
 
 def tokenizer_file(name: str) -> str:
@@ -127,3 +131,14 @@ WINDOW same AS (PARTITION BY content)
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are copies of each other and which one of them stays."""
     return mark_copies(read_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of documents that share most of their word pairs."""
+    return similar_document_groups(read_table(spark, data_dir, "documents"), PAIR_WORDS, LEAST_SIMILAR_PERCENT)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary lie over every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), digests=True)
