@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from txn_analytics.operators import breakdowns, event_time, models, sketches
-from txn_analytics.sinks import totals
 from txn_analytics.sinks.totals import GroupTotalsTable
 
 T0 = dt.datetime(2026, 3, 1)
@@ -225,8 +224,7 @@ def test_models_on_degenerate_input(spark, typed):
     assert {r["chargeback_probability"] for r in scored.collect()} <= {0.0}
 
 
-def test_totals_merges_write_their_own_groups_only(spark, scratch, monkeypatch):
-    monkeypatch.setattr(totals, "PARTS_PER_LEVEL", 3)
+def test_totals_merges_write_their_own_groups_only(spark, scratch):
     table = GroupTotalsTable(spark, f"{scratch}/totals")
     for batch in range(10):
         rows = [(batch, "all", None, "e", "c", 1, None), (batch, f"u{batch}", "p", "e", "c", batch, None)]
@@ -234,11 +232,10 @@ def test_totals_merges_write_their_own_groups_only(spark, scratch, monkeypatch):
         groups = spark.createDataFrame(rows, schema)
         assert table.merge(groups)
         assert not table.merge(groups)
-        version, parts = table._current()
-        assert version == batch
-        if parts[-1][1] == 0:  # nothing was combined
-            assert spark.read.parquet(f"{scratch}/totals/{parts[-1][0]}/totals").count() == 2
-        assert len(parts) <= 6
+        assert spark.read.parquet(f"{scratch}/totals/batches/batch_id={batch}").count() == 2
+        if batch in (3, 7):
+            table.fold(batch)
+            assert table._rows().count() == batch + 2  # one row per group
     got = {r["user"]: (r["totalAmount"], r["lastBatchId"]) for r in table.read().collect()}
     assert got == {"all": (10, 9)} | {f"u{b}": (b, b) for b in range(10)}
     assert sorted(r[0] for r in table.merged_batches().collect()) == list(range(10))

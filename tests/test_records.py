@@ -161,3 +161,13 @@ def test_rewritten_batch_leaves_no_old_lines(spark, scratch):
     assert spark.read.text(f"{scratch}/batch_id=1").count() == 1
     files.write_quarantine(rows.where("amount > 0"), scratch, "batch_id", 1)
     assert spark.read.text(f"{scratch}/batch_id=1").count() == 0
+
+
+def test_only_one_whole_object_is_parsed(spark):
+    whole = '{"user":"a","amount":5}'
+    texts = ["]", "] junk", '],[{"user":"b"}', ',"end":1', '],"end":1,"x":[1', '},"end":1,"x":{"y":1']
+    rows = [(0, whole), (1, '{"user":"a","amount":5,"tags":["x]",[1]]}'), *((2 + i, whole + t) for i, t in enumerate(texts))]
+    got = _by_offset(rec.parse_transactions(spark.createDataFrame(rows, "offset long, json string")))
+    assert [(r["user"], r["amount"]) for _, r in sorted(got.items())] == [("a", 5)] * 2 + [(None, None)] * len(texts)
+    members = quality.payload_schema_drift(spark.createDataFrame(rows, "offset long, json string"))
+    assert {r[0] for r in members.collect()} == {"tags"}

@@ -147,6 +147,9 @@ def test_settings_from_file_and_environment(tmp_path):
     conf.write_text("[consumer]\noutput_root = /data/out\ntrigger_interval = 30 seconds\nsource_path = /data/topic\n")
     s = consumer.ConsumerSettings.load(str(conf), environ={"TXN_CONSUMER_TRIGGER_INTERVAL": "5 seconds"})
     assert s.output_root == "/data/out" and s.trigger_interval == "5 seconds"
+    assert (s.checkpoint, s.audit_path, s.quarantine_path) == ("/data/out/_checkpoint", "/data/out/audit", "/data/out/quarantine")
+    own = consumer.ConsumerSettings.load(str(conf), environ={"TXN_CONSUMER_AUDIT_PATH": "/logs/audit/"}, checkpoint="/state/c")
+    assert (own.checkpoint, own.audit_path, own.quarantine_path) == ("/state/c", "/logs/audit", "/data/out/quarantine")
     assert s.source_path == "/data/topic" and s.checkpoint == "/data/out/_checkpoint"
     kafka_conf = tmp_path / "kafka.ini"
     kafka_conf.write_text("[consumer]\noutput_root = /data/out\nbootstrap_servers = b:9092\n")
@@ -250,6 +253,6 @@ def test_group_totals_upserted_once_per_batch(spark, scratch):
     )
     consumer.drain(spark, s)
     table = GroupTotalsTable(spark, s.group_totals_path)
-    assert table.current_version() == 2
+    assert {r[0] for r in table.merged_batches().collect()} == {0, 1, 2}
     got = {r["user"]: (r["totalAmount"], r["lastBatchId"]) for r in table.read().collect()}
     assert got == {"u1": (17, 2), "u2": (20, 0), "u3": (7, 2)}

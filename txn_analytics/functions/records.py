@@ -48,8 +48,15 @@ def decode_payload(envelope: DataFrame, keep: Sequence[str] = RECORD_ID) -> Data
 
 def one_json_array(text: Column, schema: T.ArrayType) -> Column:
     """The text's JSON values as an array. Read on its own, a text may go on after its first
-    value unnoticed; inside brackets, anything after it is an error or a second element."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    value unnoticed; inside brackets, anything after it is an error or a second element.
+
+    A bracket of the text's own could close the array early and hide what follows. A text with
+    one must therefore also be a whole member of an object that goes on after it.
+    """
+    options = {"allowSingleQuotes": "false"}
+    followed = F.from_json(F.concat(F.lit('{"text":'), text, F.lit(',"end":1}')), "end int", options)["end"] == 1
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, options)
+    return F.when(~text.contains("]") | followed, values)
 
 
 def parse_transactions(decoded: DataFrame, json_col: str = "json") -> DataFrame:
