@@ -7,7 +7,7 @@ Typed inputs here carry the envelope columns the check needs beside the six fiel
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,6 +119,45 @@ def payload_schema_drift(decoded: DataFrame) -> DataFrame:
     )
 
 
+def payload_type_drift(decoded: DataFrame) -> DataFrame:
+    """Per top-level member name and JSON type it arrives with, the records and the earliest and
+    latest ``record_time``. Only texts that are one JSON object count.
+
+    Numbers are ``integer`` if written without fraction and exponent, and ``decimal`` otherwise.
+    """
+    require_columns(decoded, "json", "record_time")
+    objects = one_json_array(F.col("json"), T.ArrayType(T.MapType(T.StringType(), T.VariantType())))
+    texts = one_json_array(F.col("json"), T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+    single = F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
+
+    def member(entry: Column, place: Column) -> Column:
+        kind = F.coalesce(F.schema_of_variant(entry["value"]), F.lit("VOID"))
+        # Large whole numbers and fractions share a type; there, the number as written decides.
+        written = F.get(F.map_values(F.get(texts, F.lit(0))), place)
+        json_type = (
+            F.when(kind == "STRING", "string")
+            .when(kind == "BIGINT", "integer")
+            .when(kind == "BOOLEAN", "boolean")
+            .when(kind == "VOID", "null")
+            .when(kind.startswith("OBJECT"), "object")
+            .when(kind.startswith("ARRAY"), "array")
+            .when(written.rlike("^-?[0-9]+$"), "integer")
+            .otherwise("decimal")
+        )
+        return F.struct(entry["key"].alias("field"), json_type.alias("json_type"))
+
+    members = F.array_distinct(F.transform(F.map_entries(single), member))
+    return (
+        decoded.select("record_time", F.explode(members).alias("m"))
+        .groupBy("m.field", "m.json_type")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.min("record_time").alias("first_seen"),
+            F.max("record_time").alias("last_seen"),
+        )
+    )
+
+
 def redelivered_payloads(envelope: DataFrame) -> DataFrame:
     """Groups of records with the same partition, key and value bytes at several offsets.
 

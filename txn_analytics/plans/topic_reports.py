@@ -259,6 +259,12 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.payload_schema_drift(rec.decode_payload(topic(spark, data_dir)))
 
 
+def payload_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which JSON types each payload member arrives with, and since when."""
+    records = topic(spark, data_dir).withColumnRenamed("timestamp", "record_time")
+    return quality.payload_type_drift(rec.decode_payload(records, keep=("record_time",)))
+
+
 def redelivered_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads delivered more than once in a partition."""
     return quality.redelivered_payloads(topic(spark, data_dir))
