@@ -77,6 +77,44 @@ def test_names_around_and_inside_an_article_do_not_remove_it():
         assert read_page(page)[0] == text, page
 
 
+OTHERS = [
+    '<div class="comments"><p>{}</p></div>',
+    '<div class="ad"><p>{}</p></div>',
+    "<aside><p>{}</p></aside>",
+    "<form>{}<input></form>",
+    '<nav><a href="/">{}</a></nav>',
+    "<footer><p>{}</p></footer>",
+    '<div class="cookie-notice">{}</div>',
+]
+
+
+def test_text_of_readers_and_advertisers_goes_however_long_it_is(spark):
+    """Also where it differs from page to page, and on pages without an article."""
+    for wrapper in ("<article>{}{}</article>", "<article>{}</article>{}", "<body><div>{}</div>{}</body>"):
+        for length in (3, 60):
+            rows = [
+                (f"http://h{k}.org/{i}", wrapper.format(f"<h1>Story {i}</h1><p>It is told at length, {i} times</p>", other.format(f"other {i} " * length)))
+                for k, other in enumerate(OTHERS)
+                for i in range(12)
+            ]
+            pages = spark.createDataFrame(rows, "url string, html string")
+            got = {(r["url"].split("/")[-1], r["main_text"]) for r in main_texts(pages).collect()}
+            assert got == {(str(i), f"Story {i} It is told at length, {i} times") for i in range(12)}
+            assert {read_page(page)[0] for _, page in rows} == {text for _, text in got}
+
+
+def test_a_style_known_from_other_hosts_is_removed_from_a_single_page(spark):
+    page = "<body><div class=top>Same slogan everywhere</div><div class=x><p>Story {} of many</p></div>"
+    urls = [f"http://h{i % 3}.org/{i}" for i in range(12)] + ["http://alone.org/"]
+    pages = spark.createDataFrame([(u, page.format(i)) for i, u in enumerate(urls)], "url string, html string")
+    assert {r["main_text"] for r in main_texts(pages).collect()} == {f"Story {i} of many" for i in range(13)}
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    page = "<p>text</p>" + "<a " * 400_000
+    assert read_page(page)[0] == "text " + ("<a " * 400_000).strip()
+
+
 def test_entropy_decides_inside_an_article(spark):
     def page(i):
         return (
@@ -86,4 +124,4 @@ def test_entropy_decides_inside_an_article(spark):
 
     pages = spark.createDataFrame([(f"http://h.org/{i}", page(i)) for i in range(12)], "url string, html string")
     got = {r["main_text"] for r in main_texts(pages).collect()}
-    assert got == {f"Part {i} begins Story {i} of many, told at length" for i in range(12)}
+    assert got == {f"Story {i} of many, told at length" for i in range(12)}

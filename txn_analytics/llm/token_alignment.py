@@ -26,6 +26,7 @@ import hashlib
 import json
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -37,14 +38,15 @@ from pyspark.sql import functions as F
 from txn_analytics.llm.storage import stored
 
 SPACE = "▁"  # how B writes a space
-CACHED_SEGMENTS = 150_000
+CACHED_SEGMENTS = 200_000
 LEARNT_CHARACTERS = 20_000  # of new segments that are tokenised at once
+BATCH_ROWS = 1000
 SLICE_CHARACTERS = 1_000_000  # of texts that are held as segments at once
 
 # White space as both tokenizers see it, and the part of it that never starts a segment.
 _OTHER_WHITE = r"\t\x0b\x0c\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WHITE = r" \n" + _OTHER_WHITE
-_WHITE_SPACE = re.compile(f"[{_WHITE}]")
+_TENS = np.array([10, 100, 1000, 10_000, 100_000, 1_000_000, 10_000_000])  # ids have up to eight digits
 _SEGMENT = re.compile(f"[{_WHITE}]*[^{_WHITE}]+(?:[{_OTHER_WHITE}][{_WHITE}]*[^{_WHITE}]+)*(?:[{_OTHER_WHITE}][{_WHITE}]*)?|[{_WHITE}]+")
 
 
@@ -80,16 +82,18 @@ def overlaps(ids_a: np.ndarray, ends_a: np.ndarray, ids_b: np.ndarray, ends_b: n
     written[np.arange(len(ids_b)) + until_a[group_b]] = ids_b
     signs[until_a - 1 + np.concatenate(([0], until_b[:-1]))] = "|"
     signs[until_a + until_b - 1] = ";"
-    parts = list(map("".join, zip(map(str, written.tolist()), signs.tolist())))
+    text = "".join(chain.from_iterable(zip(map(str, written.tolist()), signs.tolist())))
+    text_ends = np.concatenate(([0], np.cumsum(np.searchsorted(_TENS, written, "right") + 2)))
 
     by_cut = np.stack([np.searchsorted(x, cuts, "right") for x in (ends_a, ends_b, groups, borders)], 1).astype(np.int64)
     counts = np.diff(by_cut, axis=0, prepend=np.zeros((1, 4), np.int64))
-    out, at, link = [], 0, 0
-    for row, (n_a, n_b, _, n_links) in zip(counts, counts.tolist()):
-        text = "".join(parts[at : at + n_a + n_b])
-        out.append(Aligned(row.tobytes(), pairs[link : link + n_links].tobytes(), text[:-1]))
-        at, link = at + n_a + n_b, link + n_links
-    return out
+    text_cuts = text_ends[by_cut[:, 0] + by_cut[:, 1]].tolist()
+    pair_bytes, pair_cuts = pairs.tobytes(), (8 * by_cut[:, 3]).tolist()
+    count_bytes = counts.tobytes()
+    return [
+        Aligned(count_bytes[32 * k : 32 * k + 32], pair_bytes[p0:p1], text[t0 : t1 - 1])
+        for k, (p0, p1, t0, t1) in enumerate(zip([0, *pair_cuts], pair_cuts, [0, *text_cuts], text_cuts))
+    ]
 
 
 class Aligner:
@@ -117,7 +121,8 @@ class Aligner:
     def tokens_a(self, text: str) -> tuple[np.ndarray, np.ndarray, bytes]:
         """Ids, end offsets in bytes, and all decoded bytes."""
         found = self.a.encode(text, add_special_tokens=False)
-        ids, spans = found.ids, np.array(found.offsets, np.int64).reshape(-1, 2)
+        ids = found.ids
+        spans = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(ids)).reshape(-1, 2)
         decoded = [self.bytes_a[i] for i in ids]
         ends = spans[:, 1]
         if not text.isascii():
@@ -143,6 +148,12 @@ class Aligner:
     def _learn(self, segments: list[str]) -> None:
         """Align segments that may stand next to each other, all at once."""
         text = "".join(segments)
+        if SPACE in text:
+            self.recent.update((s, None) for s in segments if SPACE in s)
+            segments = [s for s in segments if SPACE not in s]
+            if not segments:
+                return
+            text = "".join(segments)
         ids_a, ends_a, bytes_a = self.tokens_a(text)
         ids_b, ends_b, bytes_b = self.tokens_b(text)
         if bytes_a == bytes_b == text.encode():
@@ -163,9 +174,7 @@ class Aligner:
             self.recent[segment] = self.older[segment]
         together, size = [], 0
         for segment in new - self.older.keys():
-            if SPACE in segment:
-                self.recent[segment] = None
-            elif _WHITE_SPACE.match(segment[-1]) or self.whole:  # only at the end of a text
+            if self.whole or segment[-1].isspace():  # only at the end of a text
                 self._learn([segment])
             else:
                 together.append(segment)
@@ -205,7 +214,7 @@ def _align_rows(vocabulary_a: str, model_b: bytes, last: str, describe: Callable
 
     def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(vocabulary_a, model_b)
-        for batch in batches:
+        for batch in (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, b.num_rows, BATCH_ROWS)):
             counts, pairs, times, last_column = [], [], [], []
             for aligned in aligner.align(batch.column(1).to_pylist()):
                 found = aligned or none
