@@ -11,11 +11,13 @@ for each edit) are passed over first.
 The items travel to the tasks in blocks of bounded size, and the documents are read once per
 block; the documents themselves are never shuffled.
 
-Items shorter than ``SHORT_ITEM_CHARS`` match only word for word and as whole words; in scripts
-written without spaces a word may end anywhere. Ordinary text can contain such an item by
-chance, so documents are dropped for a short item only if few documents contain it.
+Items too short for a single edit match only as whole words; in scripts written without spaces a
+word may end anywhere. Ordinary text can contain a short item by chance. Documents with one are
+dropped all the same, unless ``ordinary_share`` says from which share of documents on a short item
+is ordinary text.
 
-Null and empty texts and items match nothing. Repeated items each match.
+Null and empty texts and items match nothing. Repeated items each match. Without documents or
+items the result is empty or all documents.
 """
 
 from __future__ import annotations
@@ -30,9 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_EDIT_SHARE = 0.08
-SHORT_ITEM_CHARS = 40
-MAX_CHANCE_SHARE = 0.001  # of the documents; short items in more of them are ordinary text
-MAX_CHANCE_DOCS = 5  # which as many documents as this never show
+SHORT_ITEM_CHARS = 40  # below this, an item may be taken for ordinary text if the caller wishes
 BLOCK_CHARS = 8_000_000  # items sent to the tasks at once
 
 _WORDS = re.compile(r"[^\W_]+")
@@ -92,9 +92,7 @@ class LeakFinder:
     def __init__(self, items: list[tuple[int, str]], max_edit_share: float):
         import ahocorasick
 
-        self.items = [
-            (item_id, text, int(len(text) * max_edit_share) if len(text) >= SHORT_ITEM_CHARS else 0) for item_id, text in items
-        ]
+        self.items = [(item_id, text, int(len(text) * max_edit_share)) for item_id, text in items]
         self.trigrams = [trigrams(text) for _, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
@@ -117,7 +115,7 @@ class LeakFinder:
             for n, at in found:
                 _, item, budget = self.items[n]
                 begin = end + 1 - size - at
-                if len(item) < SHORT_ITEM_CHARS:
+                if not budget:
                     if n not in result and _is_border(words, begin) and _is_border(words, end + 1):
                         result[n] = 0
                     continue
@@ -204,14 +202,16 @@ def _count_documents(texts: list[str]):
     return fn
 
 
-def without_ordinary_text(docs: DataFrame, text_col: str, items: list[tuple[int, str]]) -> list[tuple[int, str]]:
-    """``items`` without the short ones that too many documents contain to be leaks."""
+def without_ordinary_text(
+    docs: DataFrame, text_col: str, items: list[tuple[int, str]], ordinary_share: float
+) -> list[tuple[int, str]]:
+    """``items`` without the short ones that more than ``ordinary_share`` of the documents contain."""
     short = sorted({text for _, text in items if len(text) < SHORT_ITEM_CHARS})
     if not short:
         return items
     rows = docs.select(text_col).mapInArrow(_count_documents(short), "n long, docs long").groupBy("n").agg(F.sum("docs"))
     counts = dict(rows.collect())  # at most one row per short item
-    most = max(MAX_CHANCE_DOCS, MAX_CHANCE_SHARE * counts.pop(-1, 0))
+    most = ordinary_share * counts.pop(-1, 0)
     ordinary = {short[n] for n, found in counts.items() if found > most}
     return [item for item in items if item[1] not in ordinary]
 
@@ -234,9 +234,16 @@ def drop_leaks(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
     block_chars: int = BLOCK_CHARS,
+    ordinary_share: float | None = None,
 ) -> DataFrame:
-    """The documents that contain none of the items, short items that are ordinary text aside."""
+    """The documents that contain none of the items.
+
+    With ``ordinary_share``, items shorter than ``SHORT_ITEM_CHARS`` that a larger share of the
+    documents contains word for word are ignored, and documents stay that hold no other item.
+    """
     clean = docs
     for block in item_blocks(items, item_id_col, item_text_col, block_chars):
-        clean = clean.where(_is_clean(without_ordinary_text(docs, text_col, block), max_edit_share)(text_col))
+        if ordinary_share is not None:
+            block = without_ordinary_text(docs, text_col, block, ordinary_share)
+        clean = clean.where(_is_clean(block, max_edit_share)(text_col))
     return clean

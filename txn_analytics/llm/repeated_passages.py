@@ -168,7 +168,7 @@ def with_repeated_spans(docs: DataFrame, window: int, id_col: str = "doc_id", te
     their first words and of the words after them. Spans may overlap; without any, both arrays
     are empty."""
     rows = docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("doc_id"),
+        F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)).alias("doc_id"),
         F.hash(text_col).alias("text_hash"),  # tells rows that share an id apart
         F.col(text_col).alias("text"),
         F.col(id_col).isNull().alias("no_id"),
