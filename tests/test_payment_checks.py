@@ -207,3 +207,34 @@ def test_quarantine_reprocess_publishes_once(spark, sf001, scratch):
         again = {(r["source_partition"], r["source_offset"]): json.loads(bytes(r["value"]))["amount"] for r in published.collect()}
         assert again == want
         assert spark.read.parquet(f"{scratch}/quarantine").count() == len(rejected) - len(want)
+
+
+def test_curated_transactions_are_kept_up_to_date(spark, sf0001, scratch):
+    from txn_analytics.operators.quality import dedupe_redeliveries
+    from txn_analytics.sinks import curated
+
+    envelope = read_envelopes(spark, sf0001)
+    users, categories = (read_table(spark, sf0001, f"{name}_dictionary") for name in ("user", "category"))
+    for part in (envelope.where("offset % 3 = 0"), envelope, envelope):
+        curated.update_curated(part, users, categories, scratch)
+    got = {(r["partition"], r["offset"]): r for r in curated.read_curated(spark, scratch).collect()}
+    assert curated.read_curated(spark, scratch).count() == len(got)
+    resolved = {r["user"]: r["known_user"] for r in jobs.user_name_resolution(spark, sf0001).collect()}
+    known = ["physical digital service subscription".split(), "purchase refund chargeback inquiry".split()]
+    known.append([r["category"] for r in categories.collect()])
+
+    def spelt(text, values):
+        if text is None:
+            return None
+        found = [v for v in values if v.lower() == text.strip(" ").lower()]
+        return found[0] if len(found) == 1 and text.isascii() else text
+
+    # A record whose redelivery was handled first stays out, so rows are compared by what they hold.
+    def row(user, kinds, amount, at):
+        return (resolved.get(user, user), *(spelt(t, v) for t, v in zip(kinds, known)), amount, at)
+
+    want = Counter(row(r[2], r[3:6], r[6], r[7]) for r in dedupe_redeliveries(envelope).where("amount > 0").collect())
+    assert Counter(tuple(r)[3:] for r in got.values()) == want
+    assert all(r["day"] == (r["timestamp"] and r["timestamp"].date()) for r in got.values())
+    kept = spark.read.parquet(f"{scratch}/quarantine")
+    assert kept.count() == dedupe_redeliveries(envelope).where("amount is null or amount <= 0").count()
