@@ -31,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txn_analytics.llm.components import smallest_reachable
@@ -174,12 +174,33 @@ def _group_links(shingle_words: int, percent: int):
     return fn
 
 
+def _entered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per entry of a batch, with one of its sets. The batch's other sets in the entry are
+    linked to that one by rows of their own (``linked``), so that an entry that holds a large share of
+    all sets gets one row per batch."""
+    for batch in batches:
+        lists = batch.column(1)
+        numbers = lists.flatten().to_numpy()
+        set_ids = np.repeat(batch.column(0).to_numpy(), np.diff(lists.offsets.to_numpy()))
+        order = np.lexsort((set_ids, numbers))
+        numbers, set_ids = numbers[order], set_ids[order]
+        first = np.concatenate(([True], numbers[1:] != numbers[:-1])) if len(numbers) else np.empty(0, bool)
+        heads = set_ids[np.flatnonzero(first)[np.cumsum(first) - 1]] if len(numbers) else set_ids
+        others = np.unique(np.stack((heads, set_ids), 1)[heads != set_ids], axis=0)
+        # A link's own number deals it out; should it equal an entry, more sets are compared.
+        entry = np.concatenate((numbers[first], others[:, 1]))
+        linked = pa.array(np.concatenate((set_ids[first], others[:, 1])), mask=np.arange(len(entry)) < first.sum())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(entry), pa.array(np.concatenate((set_ids[first], others[:, 0]))), linked], ["entry", "set_id", "linked"]
+        )
+
+
 def candidate_groups(sets: DataFrame) -> DataFrame:
     """``(set_id, group_id)`` for all of ``sets (set_id long, entries array<long>)`` that share an
-    entry with another set; a group holds what is connected by shared entries."""
-    entered = sets.select("set_id", F.explode("entries").alias("entry"))
-    shared = entered.groupBy("entry").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b")
-    links = entered.join(shared.select("entry", "a"), "entry").where("set_id <> a").select("a", F.col("set_id").alias("b"))
+    entry with another set; a group holds what is connected by shared entries. Sets may repeat."""
+    entered = sets.select("set_id", "entries").mapInArrow(_entered, "entry long, set_id long, linked long")
+    chained = entered.withColumn("before", F.lag("set_id").over(Window.partitionBy("entry").orderBy("set_id")))
+    links = chained.select(F.col("set_id").alias("a"), F.explode(F.array("before", "linked")).alias("b")).where("a <> b")
     roots = smallest_reachable(links)
     return roots.select(F.col("node").alias("set_id"), F.col("root").alias("group_id")).unionAll(
         roots.select(F.col("root").alias("set_id"), F.col("root").alias("group_id")).distinct()
@@ -208,7 +229,7 @@ def similar_document_groups(
         F.max("n_shingles").alias("n_shingles"),
     )
 
-    groups = candidate_groups(filled.groupBy("set_id").agg(F.any_value("entries").alias("entries")))
+    groups = candidate_groups(filled)
     members = stored(sets.join(groups, "set_id").select("set_id", "group_id", "n_shingles", "example.*"), "shingles")
     parts = members.groupBy("group_id").agg(
         F.when(F.sum("n_shingles") > part_shingles, F.ceil(2 * F.sum("n_shingles") / part_shingles)).otherwise(1).cast("int").alias("parts")
