@@ -242,9 +242,8 @@ def similar_document_groups(
     dealt = members.join(parts, "group_id").select(
         "set_id", "text_hash", F.col("doc_id").alias("example_id"), F.explode(tasks).alias("task")
     )
-    # Stored, so that its size is known: texts are shuffled only if it is too large to broadcast.
-    dealt = stored(dealt, "shingles")
-    texts = rows.join(dealt, (rows["text_hash"] == dealt["text_hash"]) & rows["doc_id"].eqNullSafe(dealt["example_id"]))
+    # Both sides grow with the corpus, so texts are always shuffled, and skewed parts are split.
+    texts = rows.join(dealt.hint("merge"), (rows["text_hash"] == dealt["text_hash"]) & rows["doc_id"].eqNullSafe(dealt["example_id"]))
     links = (
         texts.select("task", "set_id", "text")
         .repartition("task")
