@@ -8,8 +8,8 @@ counts. The Manhattan distance of two such vectors is a lower bound of the numbe
 differing bits, so linked fingerprints lie within that range of each other. The range join
 runs on a grid: with the axes dealt into ``g`` blocks and at most ``d`` differing bits, at
 least ``g - d`` blocks agree exactly, so two linked points share a cell in at least one of
-the ``C(g, d)`` projections onto ``g - d`` blocks. Points that share a cell are held against
-the lower bound and then compared bit by bit.
+the ``C(g, d)`` projections onto ``g - d`` blocks. Points that share a cell are compared bit
+by bit; in small cells, where all pairs are taken at once, the lower bound goes first.
 
 Within a cell only a spanning forest of the links is produced, never all pairs: a search
 takes each point once and drops what it reaches. A crowded cell is dealt into parts, and
