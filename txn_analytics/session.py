@@ -26,6 +26,20 @@ def shared_work_dir(spark: SparkSession) -> str:
     return path
 
 
+_run_dirs: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared work dir for one run of one job."""
-    return f"{shared_work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+    path = f"{shared_work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+    _run_dirs.add(path)
+    return path
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`new_run_dir` gave to this process, and no other."""
+    if path not in _run_dirs:
+        raise ValueError(f"{path} was not made by this run")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _run_dirs.remove(path)
