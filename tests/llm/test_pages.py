@@ -42,6 +42,16 @@ def test_a_small_blocked_section_does_not_block_its_siblings(spark):
     assert templates["de"] == "de" and templates["section1"] == "*"
 
 
+def test_a_template_blocks_pages_without_a_rule_or_label(spark):
+    host = "https://shop.test"
+    rows = [(i, f"{host}/offers/{i}/buy", "block" if i % 5 else None) for i in range(100)]
+    rows += [(100 + i, f"{host}/news/{i}/read", "allow" if i % 5 else None) for i in range(100)]
+    rows += [(200 + i, f"{host}/about/{i}", None) for i in range(100)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, label string")
+    verdicts = {r["page_id"]: r["verdict"] for r in judge_urls(pages, [], label_col="label").collect()}
+    assert verdicts == {i: "block" if i < 100 else "allow" for i in range(300)}
+
+
 def test_main_text_without_boilerplate():
     page = """<!DOCTYPE html><head><title>T</title><script>var a="</p><p>no</p>";</script></head><body>
     <nav><a href="/">Menu</a></nav><div class="cookie-notice">Accept</div>

@@ -31,6 +31,10 @@ ASSIGN_VALUE_CHARS = 12
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+COVER = "\x01"  # stands for the characters of an assigned secret
+COVERED_TOKEN = r"[A-Za-z0-9+/_\x01-]{20,}"
+SPANS = "array<struct<start:int,end:int,found:string>>"
+BLOCK = 256  # matches placed together
 
 ALPHABETS = {
     "hex": "0123456789abcdef",
@@ -44,34 +48,52 @@ P_BINS = 400  # of equal width in -log10 p, twenty to a power of ten
 FALSE_DISCOVERY_RATE = 0.05
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All non-overlapping matches from the left, as an array of ``(start, end, found)``."""
+def pieces(text: Column, pattern: str) -> Column:
+    """``text`` cut after each non-overlapping match from the left, as ``(gap, found)``: a match and
+    the text before it. The last piece has no match."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    steps = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda g, m: F.struct(F.length(g).alias("gap"), m.alias("found")))
-    span = "array<struct<start:int,end:int,found:string>>"
-    return F.when(F.size(found) == 0, F.array().cast(span)).otherwise(
-        F.aggregate(
-            steps,
-            F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("spans")),
-            lambda acc, s: F.struct(
-                (acc["at"] + s["gap"] + F.length(s["found"])).alias("at"),
-                F.concat(
-                    acc["spans"],
-                    F.array(
-                        F.struct(
-                            (acc["at"] + s["gap"]).alias("start"),
-                            (acc["at"] + s["gap"] + F.length(s["found"])).alias("end"),
-                            s["found"].alias("found"),
-                        )
-                    ),
-                ).alias("spans"),
-            ),
-            lambda acc: acc["spans"],
-        )
+    return F.zip_with(
+        F.split(text, pattern, -1), found, lambda g, m: F.struct(g.alias("gap"), F.coalesce(m, F.lit("")).alias("found"))
     )
 
 
+def _placed(at: Column, cut: Column) -> Column:
+    """The places of the matches of pieces that start at ``at``."""
+    return F.aggregate(
+        cut,
+        F.struct(at.alias("at"), F.array().cast(SPANS).alias("spans")),
+        lambda acc, p: F.struct(
+            (acc["at"] + F.length(p["gap"]) + F.length(p["found"])).alias("at"),
+            F.concat(
+                acc["spans"],
+                F.array(
+                    F.struct(
+                        (acc["at"] + F.length(p["gap"])).alias("start"),
+                        (acc["at"] + F.length(p["gap"]) + F.length(p["found"])).alias("end"),
+                        p["found"].alias("found"),
+                    )
+                ),
+            ).alias("spans"),
+        ),
+        lambda acc: acc["spans"],
+    )
+
+
+def matches(cut: Column) -> Column:
+    """The matches of a text's :func:`pieces`, as an array of ``(start, end, found)``.
+
+    Adding to an array copies it, so places are summed up in blocks: first the length of each
+    block, then the places within it.
+    """
+    blocks = F.transform(F.sequence(F.lit(1), F.size(cut), F.lit(BLOCK)), lambda i: F.slice(cut, i, F.lit(BLOCK)))
+    lengths = F.transform(
+        blocks, lambda b: F.aggregate(b, F.lit(0), lambda n, p: n + F.length(p["gap"]) + F.length(p["found"]))
+    )
+    starts = F.aggregate(lengths, F.array(F.lit(0)), lambda acc, n: F.concat(acc, F.array(F.element_at(acc, -1) + n)))
+    placed = F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), lambda b, at: _placed(at, b)))
+    return F.when(F.size(cut) == 1, F.array().cast(SPANS)).otherwise(F.filter(placed, lambda s: s["found"] != ""))
+
+
 def _above(z: Column) -> Column:
     """The chance that a standard normal value exceeds ``z`` (logistic fit, error below 0.0002)."""
     z = F.greatest(F.least(z, F.lit(12.0)), F.lit(-12.0))
@@ -149,8 +171,22 @@ def ordinary_limits(tokens: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> di
     return limits
 
 
-def _overlaps(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+def _is_secret(match: Column) -> Column:
+    return F.length(F.regexp_extract(match, ASSIGN, 2)) >= ASSIGN_VALUE_CHARS
+
+
+def _covered(cut: Column) -> Column:
+    """The text of pieces, with every character of an assigned secret replaced by ``COVER``."""
+    return F.array_join(
+        F.transform(
+            cut,
+            lambda p: F.concat(
+                F.translate(p["gap"], COVER, " "),
+                F.when(_is_secret(p["found"]), F.repeat(F.lit(COVER), F.length(p["found"]))).otherwise(p["found"]),
+            ),
+        ),
+        "",
+    )
 
 
 def _listed(spans: Column, order: int, kind: str) -> Column:
@@ -167,21 +203,19 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     tokens = texts.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("found"))
     limits = ordinary_limits(tokens)
 
-    found = texts.select(
+    cut = texts.select("doc_id", *[pieces(F.col("text"), p).alias(k) for k, p in zip(KINDS, (ASSIGN, ACCESS, HEX))])
+    cut = cut.withColumn("tokens", pieces(_covered(F.col("assign")), COVERED_TOKEN))
+    found = cut.select(
         "doc_id",
-        F.filter(
-            matches(F.col("text"), ASSIGN),
-            lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= ASSIGN_VALUE_CHARS,
-        ).alias("assign"),
-        matches(F.col("text"), ACCESS).alias("access"),
-        matches(F.col("text"), HEX).alias("hex"),
-        matches(F.col("text"), TOKEN).alias("tokens"),
+        F.filter(matches(F.col("assign")), lambda s: _is_secret(s["found"])).alias("assign"),
+        *[matches(F.col(c)).alias(c) for c in ("access", "hex", "tokens")],
     )
-    known = F.concat("assign", "access", "hex")
     limit = F.create_map(*[F.lit(x) for item in limits.items() for x in item])
+    # Access keys and hexadecimal numbers lie within one token, so the token itself tells of them.
     random = F.filter(
         "tokens",
-        lambda s: ~_overlaps(s, known) & (_p_bin(randomness(s["found"])) < F.element_at(limit, length_band(F.length(s["found"])))),
+        lambda s: ~s["found"].rlike(f"{COVER}|{ACCESS}|{HEX}")
+        & (_p_bin(randomness(s["found"])) < F.element_at(limit, length_band(F.length(s["found"])))),
     )
     columns = F.col("assign"), F.col("access"), F.col("hex"), random
     listed = [_listed(spans, order, kind) for order, (kind, spans) in enumerate(zip(KINDS, columns))]

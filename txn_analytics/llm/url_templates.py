@@ -1,8 +1,8 @@
 """Judging URLs by rules and, where no rule fits, by learned path templates.
 
 A rule such as ``example.com/de/`` fits its host and all subdomains if the path starts with
-the rule's path; the longest rule that fits decides. The URLs that rules decide are the
-labelled examples for the rest.
+the rule's path; the longest rule that fits decides. The URLs that rules decide are labelled
+examples for the rest; pages may bring further labels, say from a review of their content.
 
 Each host's paths form a tree of segments. Level by level, segments that hold too small a
 share of their parent's pages become the wildcard ``*``, unless their labels differ from those of
@@ -142,16 +142,29 @@ def judge_urls(
     id_col: str = "page_id",
     prior_pages: float = 4.0,
     min_purity: float = 0.8,
+    label_col: str | None = None,
 ) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and
-    ``purity`` (of the page's template)."""
-    rows = pages.select(
-        F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path")
-    ).withColumn("ruled", first_rule(rules, F.col("host"), F.col("path")))
+    ``purity`` (of the page's template).
+
+    ``label_col`` holds ``allow`` or ``block`` for pages with a known label and NULL for others.
+    Labels teach templates; a page without a rule is judged by its template, labelled or not.
+    """
+    known = F.lit(None).cast("string") if label_col is None else F.col(label_col)
+    rows = (
+        pages.select(
+            F.col(id_col).alias("page_id"),
+            url_host(F.col(url_col)).alias("host"),
+            url_path(F.col(url_col)).alias("path"),
+            known.alias("known"),
+        )
+        .withColumn("ruled", first_rule(rules, F.col("host"), F.col("path")))
+        .withColumn("label", F.coalesce("ruled.verdict", "known"))
+    )
     paths = rows.groupBy("host", "path").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("ruled.verdict") == "allow").alias("allowed"),
-        F.count_if(F.col("ruled.verdict") == "block").alias("blocked"),
+        F.count_if(F.col("label") == "allow").alias("allowed"),
+        F.count_if(F.col("label") == "block").alias("blocked"),
     )
     templates = path_templates(paths)
     purity = templates.groupBy("host", "template").agg(
