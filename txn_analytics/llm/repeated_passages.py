@@ -1,38 +1,44 @@
 """Removal of word passages that occur more than once in a corpus.
 
 Every window of ``window`` consecutive words whose word sequence also starts elsewhere, in
-another document or the same one, has all its words removed. Repeats are found level by
-level, and only what repeats at one length is looked at again at the next:
-
-1. Each window is represented by the short run of words in it with the smallest hash. Equal
-   windows choose equal runs, so a window can only repeat if its run does. Neighbouring
-   windows mostly share their run, so few rows are counted.
-2. A run that repeats is extended to the stretch of all windows it represents. If that
-   stretch is the same wherever the run occurs, all its windows repeat and are settled.
-3. For the runs that are left, every window they represent is counted.
-
-Runs are about a quarter of the window, stretches and windows at least twice as long.
+another document or the same one, has all its words removed. Repeats are found by doubling:
+what repeats at one length, and that alone, is looked at again at twice that length.
+
+1. A quarter of the window: each window is represented by the run of that many words in it with
+   the smallest hash. Equal windows choose equal runs, and neighbouring windows mostly share
+   theirs, so few rows are counted.
+2. Half the window: a run that repeats is extended to twice its length, to the right where the
+   window has room for it and to the left elsewhere, so that equal windows still agree.
+3. The window: around extended runs that repeat, windows are counted one by one. Where a run's
+   surroundings are the same at each of its places, all its windows repeat and need no count.
+
+A passage may be so common that its rows would overload one task. Rows that meet their equals
+within one batch know already that they repeat; only one of them goes to the task that counts
+the passage, so that task gets at most one row for each batch. Who meets whom depends on the
+order of rows, so ``docs`` should be read from storage, where a repeated task finds the same order.
 
 Words are separated by space and the control characters 9 to 13. Null and empty texts have
-no words. Repeated rows repeat each other's windows, so all of them lose those words.
+no words. Repeated rows repeat each other's windows, so all of them lose those words. An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txn_analytics.llm.storage import stored
 
-_KEY = ["doc_id", "text_hash"]
-_RUNS = "doc_id long, text_hash int, first int, last int, run long, stretch long"
-_WINDOWS = "doc_id long, text_hash int, first int, hash long"
+_TAGS = "key long, counts boolean, known boolean"
+_RUNS = f"row long, first int, last int, longer long, stretch long, {_TAGS}"
+_LONGER_RUNS = f"row long, first int, last int, stretch long, mixed boolean, {_TAGS}"
+_WINDOWS = f"row long, first int, {_TAGS}"
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -67,55 +73,84 @@ class WordSequence:
         n = max(0, len(self.words) - size + 1)
         return self.hashes(slice(0, n), slice(size, size + n))
 
-    def runs(self, window: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The runs that represent the windows: their hashes, and the first and last window
-        each represents. The leftmost run wins a tie."""
-        short = self.windows(run)
-        chosen = np.lib.stride_tricks.sliding_window_view(short, window - run + 1).argmin(1)
-        chosen = chosen + np.arange(len(chosen))
-        first = np.flatnonzero(np.concatenate(([True], chosen[1:] != chosen[:-1])))
-        last = np.append(first[1:], len(chosen)) - 1
-        return short[chosen[first]], first, last
-
-
-def _batch(schema: str, columns: list[list[np.ndarray]]) -> pa.RecordBatch:
+    def runs(self, window: int) -> tuple[np.ndarray, ...]:
+        """The runs that represent the windows: the first and last window each represents, and the
+        hashes of the run, of the run at twice its length and of all its windows together. The
+        leftmost run wins a tie."""
+        size = -(-window // 4)
+        twice = min(2 * size, window)
+        short = self.windows(size)
+        at = np.arange(len(short) - window + size)
+        run = at + np.lib.stride_tricks.sliding_window_view(short, window - size + 1).argmin(1)
+        longer = np.where(run + twice <= at + window, run, run + size - twice)
+        new = (run[1:] != run[:-1]) | (longer[1:] != longer[:-1])
+        first = np.flatnonzero(np.concatenate(([True], new)))
+        last = np.append(first[1:], len(at)) - 1
+        longer = longer[first]
+        return first, last, short[run[first]], self.hashes(longer, longer + twice), self.hashes(first, last + window)
+
+
+def _apart(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Keys to shuffle by: its hash for a row that counts, and any place for the others."""
+    return np.where(counts, hashes, hashes + np.arange(len(hashes), dtype=np.uint64) * np.uint64(_BASE))
+
+
+def _tags(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``key``, ``counts`` (the first row of its hash) and ``known`` (other rows have that hash)."""
+    _, first, group, n = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    counts = np.zeros(len(hashes), bool)
+    counts[first] = True
+    return _apart(hashes, counts), counts, n[group] > 1
+
+
+def _batch(schema: str, columns: Iterable[np.ndarray]) -> pa.RecordBatch:
     names, kinds = zip(*(f.split() for f in schema.split(", ")))
-    types = {"long": pa.int64(), "int": pa.int32()}
-    arrays = [
-        pa.array(np.concatenate(c).astype(np.int64, copy=False) if c else [], pa.int64()).cast(types[k])
-        for c, k in zip(columns, kinds)
-    ]
-    return pa.RecordBatch.from_arrays(arrays, list(names))
+    types = {"long": np.int64, "int": np.int32, "boolean": np.bool_}
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(types[k])) for c, k in zip(columns, kinds)], list(names))
 
 
-def _text_runs(window: int, run: int):
+def _text_runs(window: int):
     def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[list[np.ndarray]] = [[] for _ in range(6)]
-            for doc_id, text_hash, text in zip(*(c.to_pylist() for c in batch.columns)):
+            found = []
+            for row, text in zip(*(c.to_pylist() for c in batch.columns)):
                 words = WordSequence(text)
-                if len(words.words) < window:
-                    continue
-                hashes, first, last = words.runs(window, run)
-                stretch = words.hashes(first, last + window)
-                same = np.full(len(first), doc_id), np.full(len(first), text_hash)
-                for column, values in zip(out, (*same, first, last, hashes.view(np.int64), stretch.view(np.int64))):
-                    column.append(values)
-            yield _batch(_RUNS, out)
+                if len(words.words) >= window:
+                    runs = words.runs(window)
+                    found.append((np.full(len(runs[0]), row), *runs))
+            if found:
+                row, first, last, run, longer, stretch = map(np.concatenate, zip(*found))
+                yield _batch(_RUNS, (row, first, last, longer, stretch, *_tags(run)))
 
     return fn
 
 
+def _longer_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tags for runs at twice their length. ``known`` says that the whole stretch of a row's windows
+    repeats, ``mixed`` that its run has other stretches too. Of rows with equal stretches one is
+    enough to compare windows with, so only that one can be mixed."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        row, first, last, longer, stretch = (c.to_numpy() for c in batch.columns)
+        longer, stretch = longer.view(np.uint64), stretch.view(np.uint64)
+        _, leads, known = _tags(stretch ^ (longer * np.uint64(_BASE)))
+        _, group = np.unique(longer, return_inverse=True)
+        mixed = leads & (np.bincount(group, leads)[group] > 1)
+        counts = _tags(longer)[1]
+        yield _batch(_LONGER_RUNS, (row, first, last, stretch, mixed, _apart(longer, counts), counts, known))
+
+
 def _text_windows(window: int):
     def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[list[np.ndarray]] = [[] for _ in range(4)]
-            for doc_id, text_hash, text, ranges in zip(*(c.to_pylist() for c in batch.columns)):
+            found = []
+            for row, text, ranges in zip(*(c.to_pylist() for c in batch.columns)):
                 first = np.unique(np.concatenate([np.arange(r["first"], r["last"] + 1) for r in ranges]))
-                hashes = WordSequence(text).hashes(first, first + window)
-                for column, values in zip(out, (np.full(len(first), doc_id), np.full(len(first), text_hash), first, hashes.view(np.int64))):
-                    column.append(values)
-            yield _batch(_WINDOWS, out)
+                found.append((np.full(len(first), row), first, WordSequence(text).hashes(first, first + window)))
+            if found:
+                row, first, hashes = map(np.concatenate, zip(*found))
+                yield _batch(_WINDOWS, (row, first, *_tags(hashes)))
 
     return fn
 
@@ -168,36 +203,45 @@ def with_repeated_spans(docs: DataFrame, window: int, id_col: str = "doc_id", te
     their first words and of the words after them. Spans may overlap; without any, both arrays
     are empty."""
     rows = docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)).alias("doc_id"),
-        F.hash(text_col).alias("text_hash"),  # tells rows that share an id apart
+        F.xxhash64(F.col(id_col).cast("long"), text_col).alias("row"),
+        F.col(id_col).cast("long").alias("doc_id"),
         F.col(text_col).alias("text"),
-        F.col(id_col).isNull().alias("no_id"),
     )
-    runs = stored(rows.select(*_KEY, "text").mapInArrow(_text_runs(window, -(-window // 4)), _RUNS), "repeats")
-    repeated = (
-        runs.groupBy("run")
-        .agg(F.count(F.lit(1)).alias("n"), (F.min("stretch") == F.max("stretch")).alias("settled"))
-        .where("n > 1")
-        .select("run", "settled")
+    same = Window.partitionBy("key")
+    n = F.count_if("counts").over(same)
+
+    runs = rows.select("row", "text").mapInArrow(_text_runs(window), _RUNS)
+    repeated = runs.withColumn("n", n).where("known or n > 1").select("row", "first", "last", "longer", "stretch")
+    in_order = repeated.sortWithinPartitions("longer", "stretch", "row", "first")  # the same if a task is repeated
+
+    counted = F.when(F.col("counts"), F.col("stretch"))
+    differ = F.max(F.col("counts") & F.col("mixed")).over(same) | (F.min(counted).over(same) != F.max(counted).over(same))
+    candidates = stored(
+        in_order.mapInArrow(_longer_runs, _LONGER_RUNS)
+        .select("*", n.alias("n"), differ.alias("differ"))
+        .select(
+            "row",
+            "first",
+            "last",
+            F.when(F.col("counts"), F.col("differ")).otherwise(F.col("mixed")).alias("open"),
+            (F.col("known") | (F.col("counts") & (F.col("n") > 1) & ~F.col("differ"))).alias("settled"),
+        )
+        .where("open or settled"),
+        "repeats",
     )
-    candidates = stored(runs.join(repeated, "run").select(*_KEY, "first", "last", "settled"), "repeats")
 
-    open_ranges = (
-        candidates.where(~F.col("settled")).groupBy(*_KEY).agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    )
-    windows = rows.join(open_ranges, _KEY).select(*_KEY, "text", "ranges").mapInArrow(_text_windows(window), _WINDOWS)
-    again = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    single = windows.join(again, "hash").select(*_KEY, "first", (F.col("first") + window).alias("end"))
-    settled = candidates.where("settled").select(*_KEY, "first", (F.col("last") + window).alias("end"))
-    spans = single.unionAll(settled).groupBy(*_KEY).agg(
-        F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends")
+    ranges = candidates.where("open").groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    open_texts = rows.join(ranges, "row").select("row", "text", "ranges").sortWithinPartitions("row")
+    windows = open_texts.mapInArrow(_text_windows(window), _WINDOWS).withColumn("n", n).where("known or n > 1")
+    spans = (
+        windows.select("row", "first", (F.col("first") + window).alias("end"))
+        .unionAll(candidates.where("settled").select("row", "first", (F.col("last") + window).alias("end")))
+        .groupBy("row")
+        .agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends"))
     )
     none = F.array().cast("array<int>")
-    return rows.join(spans, _KEY, "left").select(
-        F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"),
-        "text",
-        F.coalesce("firsts", none).alias("firsts"),
-        F.coalesce("ends", none).alias("ends"),
+    return rows.join(spans, "row", "left").select(
+        "doc_id", "text", F.coalesce("firsts", none).alias("firsts"), F.coalesce("ends", none).alias("ends")
     )
 
 
