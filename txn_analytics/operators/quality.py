@@ -206,23 +206,14 @@ def dedupe_redeliveries(envelope: DataFrame) -> DataFrame:
 def transactions_before_registration(typed: DataFrame, users: DataFrame) -> DataFrame:
     """Accepted rows dated before their user was added to the user dictionary.
 
-    Rows are first reduced to each user's earliest event time (partial aggregation, so a
-    dominant user costs one row). That table meets the dictionary, and only the users with an
-    early row are joined back to the rows.
+    One pass over the rows. A small dictionary is broadcast by Spark's own size check; with a large
+    one both sides are shuffled by user, and adaptive execution splits a dominant user's rows.
     """
     require_columns(typed, "partition", "offset", "user", "amount", "timestamp")
     registered = users.where(F.col("added_at").isNotNull()).select("user", "added_at")
-    rows = filter_accepted(typed).where(
-        F.col("user").isNotNull() & F.col("timestamp").isNotNull()
-    )
-    first = rows.groupBy("user").agg(F.min("timestamp").alias("first_ts"))
-    lookup = (
-        first.join(registered, ["user"])
-        .where(F.col("first_ts") < F.col("added_at"))
-        .select("user", "added_at")
-    )
     return (
-        rows.join(lookup, ["user"])
+        filter_accepted(typed)
+        .join(registered, ["user"])
         .where(F.col("timestamp") < F.col("added_at"))
         .select("partition", "offset", "user", "amount", F.col("timestamp").alias("event_time"), "added_at")
     )
