@@ -174,6 +174,14 @@ def test_velocity_alerts_do_not_depend_on_batches_or_order(spark, scratch):
         assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_velocity_states_do_not_grow_with_users(spark, scratch):
+    source = _topic(spark, scratch, [(f"user {i}", None, None, None, 1, START) for i in range(2000)], "topic")
+    query = velocity.start_velocity_alerts(spark, source, f"{scratch}/a", f"{scratch}/c", available_now=True)
+    query.awaitTermination()
+    states = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    assert 0 < states <= 2 * velocity.SLOTS
+
+
 def test_jobs_on_the_stored_topic(spark, sf0001):
     rows = typed_rows(spark.read.parquet(f"{sf0001}/topic_messages.parquet").withColumnRenamed("timestamp", "record_time"),
                       keep=("record_time",)).where("amount > 0").collect()

@@ -4,16 +4,20 @@ A row at time *t* breaches the limit when more than ``limit`` of its user's acce
 after *t* minus an hour and up to *t*, by record time. Each user and UTC day of a breach gives
 one alert, in the micro-batch that completes the breach, whatever order records arrive in.
 
-State is kept per user and day, in the query's checkpoint, so counts survive a restart. It is
-small: a day without a breach has at most ``limit`` rows in any hour; a day with one only needs
-to know that; and of the day before, the last ``limit`` rows of its last hour decide all that any
-number of them could. The same holds for part of a day's rows, so each task first reduces what
-it read, and a user with a large share of all records sends few rows to the task of their state.
+State is kept in the query's checkpoint, so counts survive a restart. It is small: a user's day
+without a breach has at most ``limit`` rows in any hour; a day with one only needs to know that; and
+of the day before, the last ``limit`` rows of its last hour decide all that any number of them could.
+The same holds for part of a day's rows, so each task first reduces what it read, and a user with a
+large share of all records sends few rows to the task of their state.
+
+Most users pay only a few times a day. A state of their own would cost each of them far more time and
+memory than their rows do, so the users of a day share ``SLOTS`` states, each a compressed table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,21 +35,27 @@ from txn_analytics.sources.topic import TopicSource, stream_topic
 
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 ALERTS_SCHEMA = "user string, day date, raised_at timestamp"
-
-
-def deciding_times(times: np.ndarray, day_start: int, limit: int) -> tuple[np.ndarray, bool]:
-    """Of a user's row times (in microseconds) on a day and in the hour before it, those that later
-    rows may need; and whether they breach the limit on that day. After a breach, the times
-    returned are those that prove it."""
-    times = np.sort(times)
-    before = np.searchsorted(times, day_start)
-    times = times[max(0, before - limit) :]  # only the last ones of the hour before
-    if len(times) > limit:
-        breach = (times[limit:] - times[:-limit] < MICROS_PER_HOUR) & (times[limit:] >= day_start)
-        if breach.any():
-            at = int(breach.argmax())
-            return times[at : at + limit + 1], True
-    return times, False
+SLOTS = 256  # states per day
+
+
+def deciding_rows(rows: pd.DataFrame, limit: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Of rows (``user, day, at`` in microseconds) on a user's day and in the hour before it, those that
+    later rows may need; and each ``user, day`` that breaches the limit. Of a breach, the rows returned
+    are those that prove it."""
+    group = (pd.factorize(rows["user"])[0].astype(np.int64) << 32) + rows["day"].to_numpy()
+    order = np.lexsort((rows["at"].to_numpy(), group))
+    rows, group = rows.iloc[order], group[order]
+    at = rows["at"].to_numpy()
+    on_day = at >= rows["day"].to_numpy() * MICROS_PER_DAY
+    # Each row and the one ``limit`` places after it, if both are of the same user and day.
+    same = group[limit:] == group[:-limit]
+    needed = np.ones(len(rows), bool)
+    needed[:-limit] = ~same | on_day[limit:]  # only the last ones of the hour before
+    breaches = limit + np.flatnonzero(same & on_day[limit:] & (at[limit:] - at[:-limit] < MICROS_PER_HOUR))
+    breached, first = np.unique(group[breaches], return_index=True)
+    needed &= ~np.isin(group, breached)
+    needed[(breaches[first][:, None] - np.arange(limit + 1)).ravel()] = True
+    return rows[needed], rows.iloc[breaches[first]][["user", "day"]]
 
 
 def _reduced(limit: int):
@@ -53,30 +63,32 @@ def _reduced(limit: int):
 
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            crowded = rows.groupby(["user", "day"])["at"].transform("size") > limit
-            kept = [rows[~crowded]]
-            for (user, day), times in rows[crowded].groupby(["user", "day"])["at"]:
-                few, _ = deciding_times(times.to_numpy(), day * MICROS_PER_DAY, limit)
-                kept.append(pd.DataFrame({"user": user, "day": day, "at": few}))
-            yield pd.concat(kept)
+            yield deciding_rows(rows, limit)[0]
 
     return fn
 
 
+def _packed(rows: pd.DataFrame) -> bytes:
+    out = io.BytesIO()
+    rows.reset_index(drop=True).to_feather(out, compression="zstd")
+    return out.getvalue()
+
+
 def _alerts(limit: int):
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user, day = key
-        times, raised = (np.array(state.get[0], np.int64), state.get[1]) if state.exists else (np.empty(0, np.int64), False)
-        if raised:
-            return
-        for rows in batches:
-            times, raised = deciding_times(np.concatenate((times, rows["at"].to_numpy())), int(day) * MICROS_PER_DAY, limit)
-            if raised:
-                break
-        state.update(([] if raised else times.tolist(), raised))
-        if raised:
-            date = dt.date(1970, 1, 1) + dt.timedelta(days=int(day))
-            yield pd.DataFrame({"user": [user], "day": [date], "raised_at": [pd.Timestamp.now(tz="UTC")]})
+        new = pd.concat(rows[["user", "day", "at"]] for rows in batches)
+        raised: list[str] = []
+        if state.exists:
+            held, raised = state.get
+            new = pd.concat([pd.read_feather(io.BytesIO(held)), new[~new["user"].isin(raised)]])
+        rows, breaches = deciding_rows(new, limit)
+        users = breaches["user"].tolist()
+        if users:
+            rows = rows[~rows["user"].isin(users)]
+        state.update((_packed(rows), [*raised, *users]))
+        if users:
+            day = dt.date(1970, 1, 1) + dt.timedelta(days=int(key[1]))
+            yield pd.DataFrame({"user": users, "day": day, "raised_at": pd.Timestamp.now(tz="UTC")})
 
     return fn
 
@@ -92,9 +104,10 @@ def velocity_alerts(envelope: DataFrame, limit: int = 5) -> DataFrame:
     rows = filter_accepted(typed).where(F.col("user").isNotNull()).select("user", F.explode(days).alias("day"), at.alias("at"))
     return (
         rows.mapInPandas(_reduced(limit), "user string, day long, at long")
-        .groupBy("user", "day")
+        .withColumn("slot", F.pmod(F.xxhash64("user"), F.lit(SLOTS)))
+        .groupBy("slot", "day")
         .applyInPandasWithState(
-            _alerts(limit), ALERTS_SCHEMA, "times array<long>, raised boolean", "append", GroupStateTimeout.NoTimeout
+            _alerts(limit), ALERTS_SCHEMA, "held binary, raised array<string>", "append", GroupStateTimeout.NoTimeout
         )
     )
 
