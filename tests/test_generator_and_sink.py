@@ -60,6 +60,11 @@ def test_same_rows_however_partitioned(spark, dicts):
     assert a.exceptAll(c).count() > 0
 
 
+def test_only_ids_move_to_the_users(spark, dicts):
+    plan = generator.generate_transactions(spark, 1000, dicts)._jdf.queryExecution().optimizedPlan().toString()
+    assert "amount" not in plan.split("Join Inner, (user_idx")[1]
+
+
 def test_empty_dictionary_is_an_error(spark, sf001):
     users = read_table(spark, sf001, "user_dictionary").limit(0)
     with pytest.raises(ValueError):

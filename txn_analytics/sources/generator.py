@@ -74,20 +74,22 @@ def draw_transactions(
     amount = F.when(_draw(seed, "zero", 10) < ZERO_AMOUNT_SHARE_PER_10, F.lit(0)).otherwise(
         _draw(seed, "amount", MAX_AMOUNT) + 1
     )
-    drawn = ids.select(
-        "*",
-        _draw(seed, "user", dictionaries.user_count).alias("user_idx"),
+    # Users are looked up first: only ids move between tasks, and the other fields are drawn after that.
+    # A task's share of the dictionary fits in memory, so a table's many rows need no sorting.
+    users = dictionaries.users if ids.isStreaming else dictionaries.users.hint("shuffle_hash")
+    with_user = ids.withColumn("user_idx", _draw(seed, "user", dictionaries.user_count)).join(users, ["user_idx"])
+    drawn = with_user.select(
+        *ids.columns,
+        "user",
         F.element_at(pts, (_draw(seed, "productType", len(PRODUCT_TYPES)) + 1).cast("int")).alias("productType"),
         F.element_at(ets, (_draw(seed, "eventType", len(EVENT_TYPES)) + 1).cast("int")).alias("eventType"),
         amount.cast("int").alias("amount"),
         F.timestamp_micros(F.lit(start_us) + F.col("id") * F.lit(step_us)).alias("timestamp"),
     )
-    with_cat = drawn.join(dictionaries.categories, ["productType"]).withColumn(
+    out = drawn.join(F.broadcast(dictionaries.categories), ["productType"]).withColumn(
         "category",
         F.element_at("choices", (_draw(seed, "category", F.size("choices")) + 1).cast("int")),
     )
-    users = dictionaries.users
-    out = with_cat.join(users, ["user_idx"])
     keep = [c for c in ids.columns if c != "id"]
     return out.select(
         "id", *keep, "user", "productType", "eventType", "category", "amount", "timestamp"
