@@ -116,7 +116,7 @@ def test_command_line_producer_publishes_one_batch(spark, sf0001, scratch):
     assert out.groupBy("partition").agg(F.max("offset") - F.min("offset") + 1 - F.count(F.lit(1))).collect()[0][1] == 0
 
 
-@pytest.mark.parametrize("job", [topic_reports.redelivered_payloads])
+@pytest.mark.parametrize("job", [topic_reports.redelivered_payloads, topic_reports.dedupe_redeliveries])
 def test_payloads_are_grouped_only_if_repeated(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan.split("Aggregate [partition")[1]
