@@ -238,3 +238,21 @@ def test_curated_transactions_are_kept_up_to_date(spark, sf0001, scratch):
     assert all(r["day"] == (r["timestamp"] and r["timestamp"].date()) for r in got.values())
     kept = spark.read.parquet(f"{scratch}/quarantine")
     assert kept.count() == dedupe_redeliveries(envelope).where("amount is null or amount <= 0").count()
+
+
+@pytest.mark.parametrize("job, times", [(jobs.quarantine_reprocess, 2)])
+def test_outputs_share_the_parsed_records(spark, sf0001, monkeypatch, job, times):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    def typed(envelope, keep):
+        rows = typed_rows(envelope, keep)
+        return rows.mapInArrow(counted, rows.schema)
+
+    monkeypatch.setattr(jobs, "typed_rows", typed)
+    job(spark, sf0001).collect()
+    assert 0 < parsed.value <= times * spark.read.parquet(f"{sf0001}/topic_messages.parquet").count()
