@@ -240,7 +240,7 @@ def test_curated_transactions_are_kept_up_to_date(spark, sf0001, scratch):
     assert kept.count() == dedupe_redeliveries(envelope).where("amount is null or amount <= 0").count()
 
 
-@pytest.mark.parametrize("job, times", [(jobs.quarantine_reprocess, 2)])
+@pytest.mark.parametrize("job, times", [(jobs.quarantine_reprocess, 2), (jobs.user_erasure, 1)])
 def test_outputs_share_the_parsed_records(spark, sf0001, monkeypatch, job, times):
     parsed = spark.sparkContext.accumulator(0)
 
