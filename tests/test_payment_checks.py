@@ -256,3 +256,22 @@ def test_outputs_share_the_parsed_records(spark, sf0001, monkeypatch, job, times
     monkeypatch.setattr(jobs, "typed_rows", typed)
     job(spark, sf0001).collect()
     assert 0 < parsed.value <= times * spark.read.parquet(f"{sf0001}/topic_messages.parquet").count()
+
+
+def test_curated_transactions_parse_each_record_once(spark, sf0001, scratch, monkeypatch):
+    from txn_analytics.sinks import curated
+
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    def typed(envelope, keep):
+        rows = typed_rows(envelope, keep)
+        return rows.mapInArrow(counted, rows.schema)
+
+    monkeypatch.setattr(curated, "typed_rows", typed)
+    jobs.curated_transactions(spark, sf0001, scratch).collect()
+    assert 0 < parsed.value <= read_envelopes(spark, sf0001).count()
