@@ -43,6 +43,26 @@ def test_capped_batches_respect_the_cap(spark, sf0001):
     assert max(counts) <= 700 and sum(counts) == read_envelopes(spark, sf0001).count()
 
 
+def test_capped_batches_run_side_by_side(spark, sf0001, monkeypatch):
+    running = []
+    start = stream_jobs.periodic.start_periodic_summary
+
+    def started(*args, **options):
+        running.append(start(*args, **options))
+        return running[-1]
+
+    monkeypatch.setattr(stream_jobs.periodic, "start_periodic_summary", started)
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")  # so few records would be laid out by one task, for one stream
+    try:
+        rows = stream_jobs.capped_backlog_batches(spark, sf0001, max_records=100, streams=3).collect()
+    finally:
+        spark.conf.unset(merge)
+    assert 1 < len(running) <= 3 and not any(query.isActive for query in running)
+    assert sorted(r["batch_id"] for r in rows) == list(range(len(rows)))
+    assert max(r["records"] for r in rows) <= 100 and sum(r["records"] for r in rows) == read_envelopes(spark, sf0001).count()
+
+
 def test_topic_source_delivers_every_record_once(spark, sf0001):
     out = stream_jobs.topic_source(spark, sf0001)
     env = read_envelopes(spark, sf0001)
